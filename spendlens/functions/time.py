@@ -37,7 +37,7 @@ def instant(local: dt.datetime, zone: str = rules.LOCAL_ZONE) -> Column:
 def unix_to_local(c: Column | str, zone: str = rules.LOCAL_ZONE) -> Column:
     """Unix seconds as local wall-clock `timestamp_ntz` in `zone`."""
     c = F.col(c) if isinstance(c, str) else c
-    utc = F.timestampadd("SECOND", c, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    utc = F.timestamp_add("SECOND", c, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
@@ -45,4 +45,4 @@ def local_to_unix(c: Column | str, zone: str = rules.LOCAL_ZONE) -> Column:
     """Local wall-clock `timestamp_ntz` in `zone` as Unix seconds (bigint)."""
     c = F.col(c) if isinstance(c, str) else c
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), c)
-    return F.timestampdiff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), utc)
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), utc)

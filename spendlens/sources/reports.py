@@ -79,18 +79,15 @@ def with_report_layout(reports: DataFrame) -> DataFrame:
         F.split(F.element_at("lines", F.col("header_pos") + 1), "\t", -1),
     )
     df = df.withColumn("header", header)
-    accepted = F.coalesce(
-        F.size(
-            F.filter(
-                "lines",
-                lambda x, i: (i > F.col("header_pos")) & (F.size(F.split(x, "\t", -1)) == F.size("header")),
-            )
-        ),
-        F.lit(0),
-    )
+    # Field count of every data line. Lambdas reference only their own arguments:
+    # an outer column inside a lambda would be re-evaluated per element.
+    counts = F.transform("lines", lambda x: F.size(F.split(x, "\t", -1)))
+    df = df.withColumn("data_counts", F.slice(counts, F.col("header_pos") + 2, F.greatest(F.size(counts), F.lit(1))))
+    matching = F.size("data_counts") - F.size(F.array_remove("data_counts", F.size("header")))
+    accepted = F.coalesce(matching, F.lit(0))
     failed = (F.length("body") == 0) | ((F.size("lines") > 0) & F.col("header_pos").isNull())
     state = F.when(failed, F.lit("failed")).when(accepted == 0, F.lit("empty")).otherwise(F.lit("ok"))
-    return df.withColumn("accepted", accepted).withColumn("state", state)
+    return df.withColumn("accepted", accepted).withColumn("state", state).drop("data_counts")
 
 
 def report_lines(reports: DataFrame) -> DataFrame:
