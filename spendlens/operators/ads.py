@@ -72,7 +72,7 @@ def report_states(reports: DataFrame) -> DataFrame:
 def report_slice_status(accounts: DataFrame, reports: DataFrame, window: DateWindow) -> DataFrame:
     """Completeness of the three reports for every expected cabinet-day."""
     expected = expected_report_slices(accounts, window)
-    states = report_states(latest_landings(_in_window(reports, window)))
+    states = report_states(latest_landings(in_window(reports, window)))
     by_slice = states.groupBy(F.col("cabinet_id"), F.col("report_day").alias("day")).agg(
         *[F.max(F.when(F.col("kind") == k, F.col("state"))).alias(f"{k}_state") for k in rules.REPORT_KINDS]
     )
@@ -100,7 +100,7 @@ def incomplete_slices(accounts: DataFrame, reports: DataFrame, window: DateWindo
     return report_slice_status(accounts, reports, window).where(~F.col("complete"))
 
 
-def _in_window(reports: DataFrame, window: DateWindow) -> DataFrame:
+def in_window(reports: DataFrame, window: DateWindow) -> DataFrame:
     return reports.where(F.col("report_day").between(day(window.start), day(window.end)))
 
 
@@ -253,7 +253,7 @@ def criterion_daily_facts(reports: DataFrame) -> DataFrame:
 
 def reports_of_complete_slices(accounts: DataFrame, reports: DataFrame, window: DateWindow) -> DataFrame:
     """Latest landings of every kind for the complete slices of the window."""
-    latest = latest_landings(_in_window(reports, window))
+    latest = latest_landings(in_window(reports, window))
     ready = complete_slices(accounts, reports, window)
     return latest.join(ready, ["cabinet_id", "report_day"], "left_semi")
 

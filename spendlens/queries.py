@@ -433,3 +433,19 @@ def duplicate_key_samples(spark: SparkSession, folder: str, p: RunParams = DEFAU
 
 def crm_freshness(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
     return Q.crm_freshness(_tables(spark, folder).lead_store, p.as_of)
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def nightly_refresh(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Run the whole nightly chain into a fresh store under the shared checkpoint folder.
+
+    Returns the published criterion view read back from the store.
+    """
+    from spendlens.plans.nightly import nightly_result
+    from spendlens.plans.storage import TableStore
+    from spendlens.session import scratch_root
+
+    store = TableStore(spark, scratch_root(spark, "nightly"))
+    return nightly_result(_tables(spark, folder), store, p)

@@ -16,6 +16,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spend
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -33,3 +34,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="spendlens-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def scratch_root(spark: SparkSession, purpose: str) -> str:
+    """A new folder name under the session's shared checkpoint folder, for a run's own tables."""
+    import time
+
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/spendlens-{purpose}-{time.time_ns()}"
