@@ -343,7 +343,7 @@ def replace_slices(target: DataFrame, fresh: DataFrame, slices: DataFrame) -> Da
     s = slices.select("cabinet_id", F.col("report_day").alias("date")).distinct()
     kept = target.join(s, ["cabinet_id", "date"], "left_anti")
     new = fresh.join(s, ["cabinet_id", "date"], "left_semi")
-    return kept.unionByName(new.select(*target.columns))
+    return kept.select(*target.columns).unionByName(new.select(*target.columns))
 
 
 # ---------------------------------------------------------------- placement report

@@ -452,3 +452,30 @@ def criterion_view(criterion_mart: DataFrame, vat: str = str(rules.VAT_FACTOR))
         F.quarter("date").alias("quarter"),
         (F.col("cost") * F.lit(vat).cast("decimal(3,2)")).cast("decimal(28,8)").alias("cost_with_vat"),
     ).select(*VIEW_COLUMNS)
+
+
+# ---------------------------------------------------------------- schema evolution
+
+_MART_ID_COLUMNS = ("campaign_id", "cabinet_id", "ad_group_id", "criterion_id")
+
+
+def evolve_campaign_mart(mart: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Bring a campaign mart stored in an older layout to the current columns and types.
+
+    The four ID columns become decimal text; missing columns are added, NULL
+    except `lead` (0) and `created_at` (the run time). Present columns keep their
+    values, so applying it to a current mart changes nothing.
+    """
+    defaults = {"lead": F.lit(0).cast("bigint"), "created_at": ntz(run_ts)}
+    types = {
+        "date": "date", "impressions": "bigint", "clicks": "bigint", "cost": MONEY, "total_leads": "bigint",
+        "lead": "bigint", "total_deals": "bigint", "total_deal_sum": MONEY, "created_at": "timestamp_ntz",
+    }
+    cols = []
+    for c in CAMPAIGN_MART_COLUMNS:
+        typ = "string" if c in _MART_ID_COLUMNS else types.get(c, "string")
+        if c in mart.columns:
+            cols.append(F.col(c).cast(typ).alias(c))
+        else:
+            cols.append(defaults.get(c, F.lit(None)).cast(typ).alias(c))
+    return mart.select(*cols)

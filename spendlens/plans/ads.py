@@ -66,7 +66,7 @@ def merge_fact_slices(target: DataFrame, fresh: DataFrame, slices: DataFrame, ke
     """
     s = slices.select("cabinet_id", F.col("report_day").alias("date")).distinct()
     kept = target.join(s, ["cabinet_id", "date"], "left_anti").join(fresh.select(*keys), keys, "left_anti")
-    return kept.unionByName(fresh.select(*target.columns))
+    return kept.select(*target.columns).unionByName(fresh.select(*target.columns))
 
 
 def ingest_ads(
