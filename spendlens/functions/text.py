@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's str.strip() whitespace: Unicode White_Space plus the ASCII separators 0x1C-0x1F.
-_WS = r"[\s\x1c-\x1f]"
-_UNICODE_STRIP = rf"(?U)^{_WS}+|{_WS}+$"
+# The characters Python's str.strip() removes (those with str.isspace()), in code point order.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_(c: Column | str) -> Column:
@@ -19,7 +22,7 @@ def col_(c: Column | str) -> Column:
 
 def unicode_strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs and no-break spaces too)."""
-    return F.regexp_replace(col_(c), _UNICODE_STRIP, "")
+    return F.btrim(col_(c), F.lit(UNICODE_WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:

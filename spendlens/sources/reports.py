@@ -25,10 +25,9 @@ def read_landed_reports(spark: SparkSession, landing_dir: str) -> DataFrame:
     modification time as local wall-clock time.
     """
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.tsv")
-        .text(landing_dir)
+        .text(landing_dir, wholetext=True)
         .select(
             F.col("value").alias("body"),
             F.col("_metadata.file_path").alias("file_path"),
@@ -101,7 +100,9 @@ def report_lines(reports: DataFrame) -> DataFrame:
         *[c for c in REPORT_COLUMNS if c != "body"],
         "header",
         "header_pos",
-        F.posexplode("lines").alias("pos", "line"),
+        # The outer form keeps Catalyst from inferring a non-empty filter that would
+        # re-evaluate the whole line split before the explode.
+        F.posexplode_outer("lines").alias("pos", "line"),
     ).where(F.col("pos") > F.col("header_pos"))
     parts = F.split("line", "\t", -1)
     return exploded.select(
@@ -139,23 +140,39 @@ def ad_report_rejects(reports: DataFrame) -> DataFrame:
 
     'field_count' for data lines with the wrong number of fields, 'bad_date' for
     accepted lines whose Date is not a calendar date, 'empty' for zero-length
-    bodies and 'no_header' for bodies whose remaining lines have no tab.
+    bodies and 'no_header' for bodies whose remaining lines have no tab. One
+    pass over the bodies: failed files keep one exploded row (the first line,
+    or the empty one) that becomes their file-level reject.
     """
-    lines = report_lines(reports)
-    bad_count = lines.where(F.col("field_count") != F.col("expected_count")).select(
-        "file_path", F.lit("field_count").alias("reason"), "line_no", "line", "field_count", "expected_count"
+    laid = with_report_layout(reports.select(*REPORT_COLUMNS))
+    rows = laid.select(
+        "file_path",
+        (F.length("body") == 0).alias("zero_length"),
+        "state",
+        "header_pos",
+        "header",
+        F.posexplode_outer("lines").alias("pos", "line"),
     )
-    good = lines.where(F.col("field_count") == F.col("expected_count"))
-    bad_date = good.where(line_date(F.map_from_arrays("header", "parts")).isNull()).select(
-        "file_path", F.lit("bad_date").alias("reason"), "line_no", "line", "field_count", "expected_count"
+    failed = F.col("state") == "failed"
+    file_row = failed & (F.col("pos").isNull() | (F.col("pos") == 0))
+    data_row = ~failed & (F.col("pos") > F.col("header_pos"))
+    kept = rows.where(file_row | data_row)
+    parts = F.split("line", "\t", -1)
+    field_count = F.size(parts)
+    expected = F.size("header")
+    bad_date = line_date(F.map_from_arrays("header", parts)).isNull()
+    reason = (
+        F.when(failed & F.col("zero_length"), F.lit("empty"))
+        .when(failed, F.lit("no_header"))
+        .when(field_count != expected, F.lit("field_count"))
+        .when(bad_date, F.lit("bad_date"))
     )
-    laid = with_report_layout(reports.select(*REPORT_COLUMNS))
-    files = laid.where(F.col("state") == "failed").select(
+    out = kept.select(
         "file_path",
-        F.when(F.length("body") == 0, F.lit("empty")).otherwise(F.lit("no_header")).alias("reason"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("string").alias("line"),
-        F.lit(None).cast("int").alias("field_count"),
-        F.lit(None).cast("int").alias("expected_count"),
+        reason.alias("reason"),
+        F.when(~failed, F.col("pos") + 1).cast("int").alias("line_no"),
+        F.when(~failed, F.col("line")).alias("line"),
+        F.when(~failed, field_count).cast("int").alias("field_count"),
+        F.when(~failed, expected).cast("int").alias("expected_count"),
     )
-    return bad_count.unionByName(bad_date).unionByName(files)
+    return out.where(F.col("reason").isNotNull())
