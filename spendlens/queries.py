@@ -257,6 +257,11 @@ def multi_touch_linear_attribution(spark: SparkSession, folder: str) -> DataFram
     return T.linear_attribution(t.lead_store, t.touch_store)
 
 
+def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return T.markov_channel_attribution(t.lead_store, t.touch_store)
+
+
 def approx_top_terms(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
     t = _tables(spark, folder)
     terms = A.candidate_leads(t.lead_store, t.touch_store).select(F.col("term_norm").alias("term"))
