@@ -262,6 +262,14 @@ def markov_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return T.markov_channel_attribution(t.lead_store, t.touch_store)
 
 
+def target_lead_model(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Target-lead chance of the last month's candidate leads, learned from all earlier leads."""
+    from spendlens.operators.model import target_lead_scores
+
+    t = _tables(spark, folder)
+    return target_lead_scores(t.lead_store, t.touch_store, t.project_map, p.check_since)
+
+
 def approx_top_terms(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
     t = _tables(spark, folder)
     terms = A.candidate_leads(t.lead_store, t.touch_store).select(F.col("term_norm").alias("term"))
