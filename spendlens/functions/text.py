@@ -63,12 +63,13 @@ def to_bigint(c: Column | str) -> Column:
 
 
 def contains_any(c: Column | str, needles) -> Column:
-    c = col_(c)
-    out = None
-    for n in needles:
-        term = c.contains(n)
-        out = term if out is None else (out | term)
-    return F.coalesce(out, F.lit(False))
+    """True when the text contains any of `needles` (NULL text gives False).
+
+    One regular expression references the text once, so the expression stays
+    single even when Catalyst inlines it into a pushed-down filter.
+    """
+    pattern = "|".join(_regex_escape(n) for n in needles)
+    return F.coalesce(col_(c).rlike(pattern), F.lit(False))
 
 
 def like_anywhere(text: Column, pattern: Column) -> Column:

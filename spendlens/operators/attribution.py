@@ -220,16 +220,25 @@ def usable_project_keys(project_map: DataFrame) -> DataFrame:
     return project_map.where(F.col("project_key").isNotNull() & ~F.col("project_key").contains("\\"))
 
 
-def keyword_tier(key: Column) -> Column:
-    """Lowest tier at which a keyword pattern matches the candidate's best touch, else NULL."""
+def keyword_tier(key: Column, wildcard: Column) -> Column:
+    """Lowest tier at which a keyword pattern matches the candidate's best touch, else NULL.
+
+    `wildcard` tells whether the key holds '_' or '%'; a key without them is
+    matched with a plain substring search, which equals `LIKE '%key%'` and
+    avoids compiling a pattern per (lead, key) pair.
+    """
     channel = F.lower(F.trim(F.coalesce(F.col("channel_name"), F.lit(""))))
+
+    def inside(text: Column) -> Column:
+        return F.when(wildcard, like_anywhere(text, key)).otherwise(text.contains(key))
+
     return (
         F.when(F.col("term_norm") == key, F.lit(1))
-        .when(like_anywhere(F.col("term_norm"), key), F.lit(2))
-        .when(like_anywhere(F.col("campaign_norm"), key), F.lit(3))
-        .when(like_anywhere(F.col("content_norm"), key), F.lit(4))
-        .when(like_anywhere(F.col("search_text"), key), F.lit(5))
-        .when(like_anywhere(channel, key), F.lit(9))
+        .when(inside(F.col("term_norm")), F.lit(2))
+        .when(inside(F.col("campaign_norm")), F.lit(3))
+        .when(inside(F.col("content_norm")), F.lit(4))
+        .when(inside(F.col("search_text")), F.lit(5))
+        .when(inside(channel), F.lit(9))
     )
 
 
@@ -245,17 +254,18 @@ def project_matches(candidates: DataFrame, project_map: DataFrame) -> DataFrame:
         F.col("project_name").alias("pm_project_name"),
         F.col("cabinet_id").alias("pm_cabinet_id"),
         F.col("cabinet_name").alias("pm_cabinet_name"),
+        F.col("project_key").rlike("[_%]").alias("pm_wild"),
     )
     if not fits_broadcast(keys, MAX_BROADCAST_ROWS):
         raise ValueError(
             f"project keyword map exceeds {MAX_BROADCAST_ROWS} rows; it is matched by broadcast pattern search"
         )
     side = candidates.select("buy_id", "term_norm", "campaign_norm", "content_norm", "search_text", "channel_name")
-    pairs = side.join(F.broadcast(keys), keyword_tier(F.col("pm_key")).isNotNull(), "inner")
+    pairs = side.join(F.broadcast(keys), keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull(), "inner")
     ranked = pairs.select(
         "buy_id",
         F.struct(
-            keyword_tier(F.col("pm_key")).alias("tier"),
+            keyword_tier(F.col("pm_key"), F.col("pm_wild")).alias("tier"),
             (-F.length("pm_key")).alias("neg_len"),
             F.col("pm_key").alias("project_key"),
             F.col("pm_cabinet_id").alias("cabinet_id"),

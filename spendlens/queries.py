@@ -35,16 +35,24 @@ class NightlyRun:
     """The intermediate tables of one run, each built once and shared by the queries that read it.
 
     Sharing one DataFrame object keeps plans small to analyse and gives Spark
-    identical subplans, whose shuffles it then reuses.
+    identical subplans, whose shuffles it then reuses. With `stage=True` the
+    tables that several branches of a query read (matched leads, facts, the
+    campaign mart) are written once to the session's checkpoint folder, as the
+    nightly job writes them to its store, so each branch reads a short plan.
     """
 
-    def __init__(self, t: Tables, p: RunParams):
-        self.t, self.p = t, p
+    def __init__(self, t: Tables, p: RunParams, stage: bool = False):
+        self.t, self.p, self.stage = t, p, stage
+
+    def _staged(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint() if self.stage else df
 
     @cached_property
     def matched(self) -> DataFrame:
         t = self.t
-        return A.build_matched_leads(t.lead_store, t.touch_store, t.campaigns, t.project_map, self.p.run_ts)
+        return self._staged(
+            A.build_matched_leads(t.lead_store, t.touch_store, t.campaigns, t.project_map, self.p.run_ts)
+        )
 
     @cached_property
     def ready_reports(self) -> DataFrame:
@@ -55,7 +63,7 @@ class NightlyRun:
 
     @cached_property
     def _facts(self) -> dict:
-        return {k: D.daily_facts(self.ready_reports, k) for k in ("campaign", "placement", "criterion")}
+        return _Lazy(lambda kind: self._staged(D.daily_facts(self.ready_reports, kind)))
 
     def campaign_mart(self, compat: bool = False) -> DataFrame:
         return self._campaign_marts[compat]
@@ -63,8 +71,8 @@ class NightlyRun:
     @cached_property
     def _campaign_marts(self) -> dict:
         return _Lazy(
-            lambda compat: M.build_campaign_mart(
-                self.facts("campaign"), self.matched, self.t.cabinets, self.p.run_ts, compat
+            lambda compat: self._staged(
+                M.build_campaign_mart(self.facts("campaign"), self.matched, self.t.cabinets, self.p.run_ts, compat)
             )
         )
 
@@ -116,8 +124,8 @@ class _Lazy(dict):
         return value
 
 
-def _run(spark: SparkSession, folder: str, p: RunParams) -> NightlyRun:
-    return NightlyRun(_tables(spark, folder), p)
+def _run(spark: SparkSession, folder: str, p: RunParams, stage: bool = True) -> NightlyRun:
+    return NightlyRun(_tables(spark, folder), p, stage)
 
 
 def matched_leads_of(t: Tables, p: RunParams) -> DataFrame:
@@ -133,11 +141,11 @@ def campaign_mart_of(t: Tables, p: RunParams, compat: bool = False) -> DataFrame
 
 
 def criterion_mart_of(t: Tables, p: RunParams, compat: bool = False) -> DataFrame:
-    return NightlyRun(t, p).criterion_mart(compat)
+    return NightlyRun(t, p, stage=True).criterion_mart(compat)
 
 
 def criterion_view_of(t: Tables, p: RunParams) -> DataFrame:
-    return NightlyRun(t, p).view
+    return NightlyRun(t, p, stage=True).view
 
 
 # ---------------------------------------------------------------- ad reports
