@@ -54,9 +54,14 @@ class NightlyRun:
             A.build_matched_leads(t.lead_store, t.touch_store, t.campaigns, t.project_map, self.p.run_ts)
         )
 
+    @cached_property
+    def complete_slices(self) -> DataFrame:
+        return self._staged(D.complete_slices(self.t.ad_accounts, self.t.ad_reports, self.p.ad_window))
+
     @cached_property
     def ready_reports(self) -> DataFrame:
-        return D.reports_of_complete_slices(self.t.ad_accounts, self.t.ad_reports, self.p.ad_window)
+        latest = D.latest_landings(D.in_window(self.t.ad_reports, self.p.ad_window))
+        return latest.join(self.complete_slices, ["cabinet_id", "report_day"], "left_semi")
 
     def facts(self, kind: str) -> DataFrame:
         return self._facts[kind]
