@@ -242,12 +242,55 @@ def keyword_tier(key: Column, wildcard: Column) -> Column:
     )
 
 
-def project_matches(candidates: DataFrame, project_map: DataFrame) -> DataFrame:
+KEY_GRAM = 3
+
+
+def _keyword_pairs_by_broadcast(side: DataFrame, keys: DataFrame) -> DataFrame:
+    """(candidate, key) pairs that match, testing every key next to each candidate."""
+    return side.join(F.broadcast(keys), keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull(), "inner")
+
+
+def _keyword_pairs_by_gram(side: DataFrame, keys: DataFrame) -> DataFrame:
+    """(candidate, key) pairs that match, found through an equi-join on a 3-character anchor.
+
+    Any text a key matches contains the key's first run of three literal
+    characters (no '_' or '%'), and every tested field is a substring of the
+    search text or the channel name. So the candidates' distinct 3-grams of
+    those two texts are joined to the keys' anchors, and only the pairs found
+    are tested exactly. Linear in text length; no candidate-by-key product.
+    """
+    channel = F.lower(F.trim(F.coalesce(F.col("channel_name"), F.lit(""))))
+    texts = side.select("buy_id", F.explode(F.array(F.col("search_text"), channel)).alias("t"))
+    grams = texts.select(
+        "buy_id",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.greatest(F.length("t") - (KEY_GRAM - 1), F.lit(1))),
+                lambda i: F.substring("t", i, KEY_GRAM),
+            )
+        ).alias("gram"),
+    ).distinct()
+    anchored = keys.withColumn("gram", F.regexp_extract("pm_key", "([^_%]{" + str(KEY_GRAM) + "})", 1))
+    found = grams.join(anchored.where(F.col("gram") != ""), "gram", "inner").drop("gram").distinct()
+    long_pairs = found.join(side, "buy_id", "inner").where(
+        keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull()
+    )
+    short = anchored.where(F.col("gram") == "").drop("gram")
+    if not fits_broadcast(short, MAX_BROADCAST_ROWS):
+        raise ValueError(f"more than {MAX_BROADCAST_ROWS} project keys lack a {KEY_GRAM}-character literal run")
+    return long_pairs.unionByName(_keyword_pairs_by_broadcast(side, short))
+
+
+def project_matches(
+    candidates: DataFrame, project_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Best project keyword per candidate lead; leads without any match are absent.
 
-    The keyword map is a fixed-size dimension, broadcast after a row-count check,
-    so the pattern test runs next to each candidate without shuffling the leads.
-    Order: lowest tier, longest key, then least key, cabinet_id and project name.
+    A keyword map within `max_broadcast_rows` (checked by counting) is
+    broadcast, so the pattern test runs next to each candidate without
+    shuffling the leads; a larger map is matched through an equi-join on
+    3-character anchors instead. Order: lowest tier, longest key, then least
+    key, cabinet_id and project name.
     """
     keys = usable_project_keys(project_map).select(
         F.col("project_key").alias("pm_key"),
@@ -256,12 +299,11 @@ def project_matches(candidates: DataFrame, project_map: DataFrame) -> DataFrame:
         F.col("cabinet_name").alias("pm_cabinet_name"),
         F.col("project_key").rlike("[_%]").alias("pm_wild"),
     )
-    if not fits_broadcast(keys, MAX_BROADCAST_ROWS):
-        raise ValueError(
-            f"project keyword map exceeds {MAX_BROADCAST_ROWS} rows; it is matched by broadcast pattern search"
-        )
     side = candidates.select("buy_id", "term_norm", "campaign_norm", "content_norm", "search_text", "channel_name")
-    pairs = side.join(F.broadcast(keys), keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull(), "inner")
+    if fits_broadcast(keys, max_broadcast_rows):
+        pairs = _keyword_pairs_by_broadcast(side, keys)
+    else:
+        pairs = _keyword_pairs_by_gram(side, keys)
     ranked = pairs.select(
         "buy_id",
         F.struct(
