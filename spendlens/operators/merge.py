@@ -37,18 +37,17 @@ def upsert_overwrite(target: DataFrame, batch: DataFrame, key: str) -> DataFrame
 
     Target-only columns survive on matched keys and are NULL on new keys. Batch
     columns the target lacks are dropped. The batch must hold one row per key.
+    Written as an anti-join plus a union rather than a full outer join: a
+    daily batch is small next to the store, so Spark can broadcast its keys
+    and the store's rows pass through without being shuffled.
     """
     shared = [c for c in target.columns if c in batch.columns and c != key]
-    b = batch.select(key, *shared).withColumn("__in_batch", F.lit(True)).alias("b")
-    t = target.alias("t")
-    joined = t.join(b, key, "full")
-    in_batch = F.col("b.__in_batch").isNotNull()
-    cols = []
-    for c in target.columns:
-        if c == key:
-            cols.append(F.col(key))
-        elif c in shared:
-            cols.append(F.when(in_batch, F.col("b." + c)).otherwise(F.col("t." + c)).alias(c))
-        else:
-            cols.append(F.col("t." + c).alias(c))
-    return joined.select(*cols)
+    target_only = [c for c in target.columns if c not in batch.columns and c != key]
+    fresh = batch.select(key, *shared)
+    untouched = target.join(fresh.select(key), key, "left_anti")
+    if target_only:
+        kept = target.select(key, *target_only).join(fresh.select(key), key, "left_semi")
+        fresh = fresh.join(kept, key, "left")
+    else:
+        fresh = fresh.select(key, *shared)
+    return untouched.select(*target.columns).unionByName(fresh.select(*target.columns))
