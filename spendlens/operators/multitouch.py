@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens import rules
+from spendlens.functions.sizing import broadcast_if_small
 from spendlens.operators.attribution import (
     candidate_reason,
     lead_status_flags,
@@ -183,6 +184,9 @@ def markov_channel_attribution(
     ).select("from_state", "to_state", (F.col("p") / (1 - F.coalesce(F.col("q"), F.lit(0.0)))).alias("p"))
     scaled = scaled.checkpoint()
     moves = scaled.where(~F.col("to_state").isin(_CONVERSION, _NULL))
+    # The transition table is states x states; within the checked bound it is
+    # broadcast, so each iteration shuffles only the grouped sum.
+    moves = broadcast_if_small(moves)
     to_conversion = scaled.where(F.col("to_state") == _CONVERSION).select(
         F.col("from_state").alias("state"), F.col("p").alias("v")
     )
