@@ -59,7 +59,7 @@ NORMALISED = {
 # ---------------------------------------------------------------- touches
 
 
-def search_text(df_cols=None) -> Column:
+def search_text() -> Column:
     """Pipe-joined UTM text: NULLs as '', 'ё' folded, lower-cased, not trimmed."""
     joined = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in SEARCH_FIELDS])
     return F.lower(fold_yo(joined))
@@ -97,9 +97,6 @@ def touch_rank_key(tier: Column) -> list[Column]:
     return [(-tier).alias("neg_tier"), F.col("date_added"), F.col("updated_at"), F.col("id")]
 
 
-BEST_TOUCH_PAYLOAD = ("estate_buy_id", "id", "date_added", "updated_at") + SEARCH_FIELDS
-
-
 def best_touches(touch_store: DataFrame) -> DataFrame:
     """The attributing touch of every lead, with all fields attribution needs.
 

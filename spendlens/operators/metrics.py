@@ -120,3 +120,43 @@ def approx_top_terms(terms: DataFrame, k: int = 50) -> DataFrame:
     """
     counted = terms.where(F.col("term") != "").groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
     return counted.orderBy(F.col("term_count").desc(), F.col("term").asc()).limit(k)
+
+
+# ---------------------------------------------------------------- spend reviews
+
+
+def unattributed_spend_share(campaign_mart: DataFrame) -> DataFrame:
+    """Per cabinet and month: spend, the part spent in campaign-days that brought no lead, and its share.
+
+    Reads the campaign mart, whose rows keep spend and leads on one grain, so
+    the split never double-counts.
+    """
+    month = F.trunc("date", "month").alias("month")
+    no_leads = (F.col("cost") > 0) & (F.col("total_leads") == 0)
+    agg = campaign_mart.groupBy(month, "cabinet_id").agg(
+        F.max("cabinet_name").alias("cabinet_name"),
+        F.coalesce(F.sum("cost"), F.lit(0)).cast("decimal(38,6)").alias("cost"),
+        F.coalesce(F.sum(F.when(no_leads, F.col("cost"))), F.lit(0)).cast("decimal(38,6)").alias("cost_without_leads"),
+    )
+    return agg.withColumn(
+        "share_without_leads", F.try_divide(F.col("cost_without_leads").cast("double"), F.col("cost").cast("double"))
+    )
+
+
+def placement_pruning_candidates(
+    placement_facts: DataFrame, min_clicks: int = 20, max_bounce_rate: float = 0.5
+) -> DataFrame:
+    """Placements per cabinet with at least `min_clicks` clicks whose bounce rate exceeds `max_bounce_rate`.
+
+    The list a media buyer reviews to exclude sites; thresholds are the caller's.
+    """
+    agg = placement_facts.groupBy("cabinet_id", "placement").agg(
+        F.sum("impressions").cast("bigint").alias("impressions"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+        F.sum("cost").cast(rules.MONEY).alias("cost"),
+        F.sum("bounces").cast("bigint").alias("bounces"),
+    )
+    rate = F.try_divide(F.col("bounces").cast("double"), F.col("clicks").cast("double"))
+    return agg.withColumn("bounce_rate", rate).where(
+        (F.col("clicks") >= min_clicks) & (F.col("bounce_rate") > max_bounce_rate)
+    )

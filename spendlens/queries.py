@@ -317,6 +317,16 @@ def recent_campaign_summary(spark: SparkSession, folder: str, p: RunParams = DEF
     return Q.recent_campaign_summary(campaign_mart_of(_tables(spark, folder), p), p.as_of)
 
 
+def unattributed_spend_share(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Monthly spend per cabinet that brought no attributed lead, and its share of all spend."""
+    return K.unattributed_spend_share(campaign_mart_of(_tables(spark, folder), p))
+
+
+def placement_pruning_candidates(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Placements with enough clicks and a high bounce rate, per cabinet, over the load window."""
+    return K.placement_pruning_candidates(facts_of(_tables(spark, folder), p, "placement"))
+
+
 def approx_cpl_quantiles(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
     return K.approx_cpl_quantiles(campaign_mart_of(_tables(spark, folder), p))
 
