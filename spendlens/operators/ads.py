@@ -180,8 +180,8 @@ def daily_facts(reports: DataFrame, kind: str, on_collision: str = "keep_greates
     Lines with an invalid Date are dropped. Lines are summed per cabinet, date and
     the raw text of the grouping fields. Several raw groups can map to one fact
     key (two names for one campaign ID, or two bad IDs that both become 0); by
-    default only the group with the greatest raw tuple is kept, as the row-by-row
-    upsert of the original loader does. `on_collision='sum'` adds them instead.
+    default only the group with the greatest raw tuple is kept, as a row-by-row
+    upsert in sorted group order would leave it. `on_collision='sum'` adds them instead.
     """
     keys, raw_fields, extra = _FACT_SHAPES[kind]
     lines = accepted_lines(reports.where(F.col("kind") == kind))

@@ -2,7 +2,7 @@
 
 Grains never mix: each side is aggregated to the join grain before the join,
 so spend and leads cannot multiply (the `*_compat` variants reproduce the
-original fan-outs for comparison). The criterion mart adds filler rows so
+legacy mart's fan-outs for comparison). The criterion mart adds filler rows so
 that its totals per day, cabinet and campaign equal the campaign mart's.
 """
 
@@ -49,8 +49,8 @@ def campaign_costs(campaign_facts: DataFrame, cabinets: DataFrame, compat: bool
     """Daily spend per campaign and cabinet with campaign and cabinet names.
 
     `cabinets` is reduced to one row per cabinet_id first, so a cabinet stored
-    twice never doubles spend; `compat=True` joins it unreduced, as the original
-    mart did.
+    twice never doubles spend; `compat=True` joins it unreduced, as the legacy mart
+    definition does.
     """
     cabs = cabinets.select("cabinet_id", "cabinet_name") if compat else distinct_cabinets(cabinets)
     joined = campaign_facts.join(cabs, "cabinet_id", "left")
@@ -76,7 +76,7 @@ def campaign_lead_counts(matched: DataFrame, compat: bool = False) -> DataFrame:
     """Daily lead, target-lead, deal and revenue counts per attributed campaign and cabinet.
 
     Grouped on the ID grain (lead_date, campaign_id, cabinet_id) with the greatest
-    names; `compat=True` groups on the names too, as the original mart did.
+    names; `compat=True` groups on the names too, as the legacy mart definition does.
     """
     leads = not_deleted(matched)
     keys = [F.col("lead_date").alias("date"), "campaign_id", "cabinet_id"]
@@ -329,7 +329,7 @@ def leads_without_criterion(parsed: DataFrame, costs: DataFrame, compat: bool =
 
     The group name is looked up from the criterion costs reduced to one row per
     group, so the lookup never multiplies leads. With `compat=True` each lead
-    counts once per criterion row of its group, as the original mart did; the
+    counts once per criterion row of its group, as the legacy definition does; the
     weight is computed per group, so no lead-by-criterion pairs are built.
     """
     keys = ["date", "cabinet_id", "campaign_id", "ad_group_id"]

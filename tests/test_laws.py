@@ -40,7 +40,7 @@ def test_criterion_mart_balances_per_day_cabinet_and_campaign(run):
     assert Q.reconcile_by_day(run.campaign_mart(), run.criterion_mart()).isEmpty()
 
 
-def test_compat_mart_multiplies_only_where_the_original_did(run):
+def test_compat_mart_never_has_less_spend(run):
     compat = run.campaign_mart(compat=True)
     assert _sum(compat, "cost") >= _sum(run.campaign_mart(), "cost")
 
