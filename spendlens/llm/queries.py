@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.llm import packing, pii, repeats, token_shards
+from spendlens.llm import neighbours, packing, pii, repeats, simhash, token_shards, vector_links
 from spendlens.session import scratch_root
 
 
@@ -23,6 +23,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.repeat_summary(_table(spark, folder, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with the same label and a cosine of 0.98 or more."""
+    return vector_links.near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of 3-word shingles, and groups of documents linked by at most 3 differing bits."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    table = _table(spark, folder, "embeddings")
+    return neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=20)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data found in each document."""
     return pii.scan_documents(_table(spark, folder, "documents"))
