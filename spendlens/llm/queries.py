@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendlens.llm import neighbours, packing, pii, repeats, simhash, token_shards, vector_links
+from spendlens.llm import languages, neighbours, packing, pieces, pii, repeats, simhash, token_shards, vector_links
+from spendlens.llm import toxicity as toxicity_chain
 from spendlens.session import scratch_root
 
 
@@ -33,12 +35,38 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
 
 
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded with a SentencePiece model and decoded again."""
+    return pieces.encode_pieces(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     table = _table(spark, folder, "embeddings")
     return neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=20)
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, and that it is toxic."""
+    return toxicity_chain.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, with its source as host and the language its record declares."""
+    docs = _table(spark, folder, "documents")
+    found = languages.identify(docs, text=F.col("text"), declared=F.col("lang"), host=F.col("source"))
+    return found.select("doc_id", "language", "probability", "accepted")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each raw web page, with what its markup declares and the host of its address."""
+    pages = _table(spark, folder, "pages")
+    visible = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
+    declared = F.nullif(F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-z-]+)", 1), F.lit(""))
+    found = languages.identify(pages, text=visible, declared=declared, host=F.try_parse_url("url", F.lit("HOST")))
+    return found.select("page_id", "language", "probability", "accepted")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data found in each document."""
     return pii.scan_documents(_table(spark, folder, "documents"))

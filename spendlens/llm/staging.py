@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.session import scratch_root
 
@@ -21,3 +22,11 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 def shuffle_partitions(df: DataFrame) -> int:
     """Partitions that the session's shuffles have; set it so that one fits a task's memory."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """About `most` rows, picked by a hash of their values so that a run repeated picks the same; all, if there are fewer."""
+    total = rows.count()
+    if total <= most:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1_000_000)) < int(0.97 * most / total * 1_000_000))

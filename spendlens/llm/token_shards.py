@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.staging import shuffle_partitions
+from spendlens.llm.staging import bounded_sample, shuffle_partitions
 from spendlens.llm.tokens import WordEncoder, text_slices
 
 #: Documents whose ids train the dictionary; it only affects the size of the files.
@@ -37,7 +37,7 @@ SHARDS = (
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
-    """A zstandard dictionary from the ids of up to DICTIONARY_DOCS documents, picked by a hash of doc_id."""
+    """A zstandard dictionary from the ids of up to DICTIONARY_DOCS documents."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -53,8 +53,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
             dictionary = b"".join(samples)[-DICTIONARY_BYTES:]
         yield pa.RecordBatch.from_pydict({"dictionary": [dictionary]})
 
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCS)
-    rows = sample.coalesce(1).mapInArrow(train, "dictionary binary").collect()
+    rows = bounded_sample(docs.select("doc_id", "text"), DICTIONARY_DOCS).repartition(1).mapInArrow(train, "dictionary binary").collect()
     return bytes(rows[0].dictionary) if rows else b""
 
 
