@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -25,20 +27,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spend
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a scratch folder only where none is set."""
+    """The shared folder named by spark.checkpoint.dir.
+
+    Executors of a cluster cannot read each other's disks, so a cluster without
+    the setting is refused. A local session gets a temporary folder.
+    """
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    path = tempfile.mkdtemp(prefix="spendlens-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="spendlens-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
 def scratch_root(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the session's shared checkpoint folder, for a run's own tables."""
-    import time
-
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/spendlens-{purpose}-{time.time_ns()}"
+    return f"{base}/spendlens-{purpose}-{uuid.uuid4().hex}"
