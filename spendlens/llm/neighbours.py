@@ -23,7 +23,7 @@ from spendlens.llm.vector_links import usable
 
 SHARD_SIZE, QUERY_BLOCK = 8_192, 512
 NEIGHBOURS, FIRST_LOOK, ROUNDS = 24, 1_024, 2
-ENTRIES, STEP, BEAM = 64, 16, 400
+ENTRIES, STEP, BEAM = 64, 32, 60
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -43,15 +43,18 @@ def _listed(shard: int, near: np.ndarray) -> pa.Table:
 
 
 def _started(table: pa.Table) -> pa.Table:
-    """The best neighbours of each vector among FIRST_LOOK vectors of its shard."""
+    """The best neighbours of each vector among two groups of about FIRST_LOOK vectors of its shard."""
     order = np.argsort(table["at"].to_numpy())
     vectors, n = _matrix(table["vector"])[order].astype(np.float32), len(order)
-    near = np.zeros((n, min(NEIGHBOURS, max(n - 1, 0))), np.int32)
-    groups = np.array_split(np.random.default_rng(n).permutation(n), max(1, n // FIRST_LOOK))
-    for group in groups:
-        scores = vectors[group] @ vectors[group].T
-        np.fill_diagonal(scores, -np.inf)
-        near[group] = group[_best(scores, near.shape[1])]
+    random, near = np.random.default_rng(n), []
+    for _ in range(2):  # dealt twice, so that the groups are linked with each other
+        best = np.zeros((n, min(NEIGHBOURS // 2, max(n - 1, 0))), np.int32)
+        for group in np.array_split(random.permutation(n), max(1, n // FIRST_LOOK)):
+            scores = vectors[group] @ vectors[group].T
+            np.fill_diagonal(scores, -np.inf)
+            best[group] = group[_best(scores, best.shape[1])]
+        near.append(best)
+    near = np.concatenate(near, axis=1)
     return _listed(table["shard"][0].as_py(), near)
 
 
@@ -81,27 +84,25 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
 
 def greedy_search(queries: np.ndarray, vectors: np.ndarray, near: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and inner products of the best vectors each query meets on its walk, in no order; -inf where it met fewer."""
-    n, rows = len(vectors), np.arange(len(queries))[:, None]
+    n, walking = len(vectors), np.arange(len(queries))
     scores = np.full((len(queries), n), -np.inf, np.float32)
-    waiting = np.full((len(queries), n), -np.inf, np.float32)  # scores of those whose neighbours were not visited
-
-    def visit(places: np.ndarray) -> None:
-        new = np.isneginf(scores[rows[: len(places)], places])
-        found = np.einsum("qnd,qd->qn", vectors[places], queries, optimize=True)
+    waiting = scores.copy()  # scores of those whose neighbours were not visited
+    places = np.tile(np.linspace(0, n - 1, min(n, ENTRIES)).astype(int), (len(queries), 1))
+    while True:
+        rows = walking[:, None]
+        found = np.matmul(vectors[places], queries[walking][:, :, None])[:, :, 0]
+        waiting[rows, places] = np.where(np.isneginf(scores[rows, places]), found, waiting[rows, places])
         scores[rows, places] = found
-        waiting[rows, places] = np.where(new, found, waiting[rows, places])
-
-    visit(np.tile(np.linspace(0, n - 1, min(n, ENTRIES)).astype(int), (len(queries), 1)))
-    while near.shape[1]:
-        nearest = _best(waiting, STEP)
-        ahead = waiting[rows, nearest]
-        least = np.partition(scores, max(0, n - BEAM), axis=1)[:, max(0, n - BEAM)]
-        if not (ahead > np.where(np.isneginf(least), -np.finfo(np.float32).max, least)[:, None]).any():
+        nearest, least = _best(waiting[walking], STEP), -np.partition(-scores[walking], min(BEAM, n) - 1, axis=1)[:, min(BEAM, n) - 1]
+        ahead = waiting[rows, nearest].max(axis=1)
+        on = (ahead > -np.inf) & (ahead >= least)
+        walking, nearest = walking[on], nearest[on]
+        if not len(walking) or not near.shape[1]:
             break
-        waiting[rows, nearest] = -np.inf
-        visit(near[nearest].reshape(len(queries), -1))
+        waiting[walking[:, None], nearest] = -np.inf
+        places = near[nearest].reshape(len(walking), -1)
     best = _best(scores, k)
-    return best, scores[rows, best]
+    return best, np.take_along_axis(scores, best, axis=1)
 
 
 def _searched(k: int):
