@@ -33,9 +33,10 @@ PERIOD, COVER = 13, (0, 1, 3, 9)  # all differences modulo 13 occur between memb
 MAX_CACHED = 1_000_000
 SLICE_BYTES = 6_000_000
 
-#: Hashes with their places: arrays of the same length. Rows without hashes hold places already decided.
-HASHES = "bucket int, a array<bigint>, b array<bigint>, doc array<bigint>, version array<bigint>, start array<int>"
-PLACES = "doc_id long, version long, starts array<int>"
+#: Hashes (96 bits for windows, 64 for anchors) with their places: arrays of the same length, where each place is the
+#: difference from the one before it, which packs well. Rows without hashes hold places already decided.
+HASHES = "bucket int, a array<bigint>, b array<int>, doc array<bigint>, version array<int>, start array<int>"
+PLACES = "doc_id long, version int, starts array<int>"
 
 
 class WordHashes(dict):
@@ -106,21 +107,36 @@ def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(cuts, len(values)), pa.int32()), pa.array(values))
 
 
+def _steps(values: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    """Lists that hold their first value and then differences."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    steps[cuts] = values[cuts]
+    return _lists(steps, cuts)
+
+
+def _summed(column: pa.ListArray) -> np.ndarray:
+    """The values of lists made by `_steps`, one list behind the other."""
+    steps, sizes = column.flatten().to_numpy(), column.value_lengths().to_numpy(zero_copy_only=False)
+    sums, filled = np.cumsum(steps, dtype=steps.dtype), sizes[sizes > 0]
+    first = np.cumsum(filled) - filled
+    return sums - np.repeat(sums[first] - steps[first], filled)
+
+
 def _by_bucket(n: int, a: np.ndarray, b: np.ndarray | None, places: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     """A row for each bucket that gets hashes."""
     bucket = (a % np.uint64(n)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    hashes = [_lists(a[order].view(np.int64), cuts), _lists((a[:0] if b is None else b[order]).view(np.int64), cuts if b is not None else cuts * 0)]
-    return _named([pa.array(bucket[order][cuts]), *hashes, *(_lists(x[order], cuts) for x in places)], HASHES)
+    more = _lists(np.zeros(0, np.int32), cuts * 0) if b is None else _lists(b[order], cuts)
+    return _named([pa.array(bucket[order][cuts]), _lists(a[order].view(np.int64), cuts), more, *(_steps(x[order], cuts) for x in places)], HASHES)
 
 
 def _decided(n: int, places: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     """A row for each document that has decided places, without hashes."""
     order, cuts, _ = _groups(list(places), 2)
     doc, version, start = (x[order] for x in places)
-    none = _lists(np.zeros(0, np.int64), cuts * 0)
-    return _named([pa.array((doc[cuts] % n).astype(np.int32)), none, none, _lists(doc, cuts), _lists(version, cuts), _lists(start, cuts)], HASHES)
+    none = [_lists(np.zeros(0, kind), cuts * 0) for kind in (np.int64, np.int32)]
+    return _named([pa.array((doc[cuts] % n).astype(np.int32)), *none, *(_steps(x, cuts) for x in (doc, version, start))], HASHES)
 
 
 def _named(columns: list[pa.Array], schema: str) -> pa.RecordBatch:
@@ -146,11 +162,12 @@ def _exchanged(hashed: DataFrame, n: int, later_only: bool) -> DataFrame:
         sizes = table["a"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
         known = table.filter(pa.array(sizes == 0))
         for part in known.to_batches(max_chunksize=10_000):
-            yield _marked(*(part.column(i).flatten().to_numpy() for i in (3, 4, 5)))
+            yield _marked(*(_summed(part.column(i)) for i in (3, 4, 5)))
         asked = table.filter(pa.array(sizes > 0)).combine_chunks()
         if not len(asked):
             return
-        a, b, doc, version, start = (asked.column(i).combine_chunks().flatten().to_numpy() for i in range(1, 6))
+        a, b = (asked.column(i).combine_chunks().flatten().to_numpy() for i in (1, 2))
+        doc, version, start = (_summed(asked.column(i).combine_chunks()) for i in (3, 4, 5))
         if later_only:
             order, first, _ = _groups([a, b, doc, version, start], 2)
             found = np.ones(len(order), bool)
@@ -204,7 +221,7 @@ def _windows(n: int, window: int):
             at = np.flatnonzero((np.cumsum(near)[:-1] > 0) & (flat.left >= window))
             if not len(at):
                 continue
-            a, b = run_hashes(flat.hash, window)[at], run_hashes(flat.hash, window, seed=1)[at]
+            a, b = run_hashes(flat.hash, window)[at], (run_hashes(flat.hash, window, seed=1)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             order, first, _ = _groups([a, b, *flat.places(at)], 2)
             yield _by_bucket(n, a[order[first]], b[order[first]], flat.places(at[order[first]]))
             later = np.ones(len(order), bool)
@@ -225,7 +242,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
     if window < PERIOD + 1:
         raise ValueError(f"a window needs more than {PERIOD} words")
     n = shuffle_partitions(docs)
-    known = docs.withColumn("version", F.xxhash64("text"))
+    known = docs.withColumn("version", F.hash("text"))
     keys = [F.col("doc_id").cast("long").alias("doc_id"), "version", "text"]
     anchors = known.where("doc_id is not null").select(*keys).mapInArrow(_anchors(n, window), HASHES)
     shared = _exchanged(anchors, n, later_only=False)
