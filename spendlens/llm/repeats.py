@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ SLICE_BYTES = 6_000_000
 #: Hashes (96 bits for windows, 64 for anchors) with their places: arrays of the same length, where each place is the
 #: difference from the one before it, which packs well. Rows without hashes hold places already decided.
 HASHES = "bucket int, a array<bigint>, b array<int>, doc array<bigint>, version array<int>, start array<int>"
+OWNED = "bucket int, doc array<bigint>, version array<int>, start array<int>"
 PLACES = "doc_id long, version int, starts array<int>"
 
 
@@ -143,28 +145,29 @@ def _named(columns: list[pa.Array], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in schema.split(", ")])
 
 
-def _marked(doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    order, cuts, _ = _groups([doc, version], 2)
-    return _named([pa.array(doc[order][cuts]), pa.array(version[order][cuts]), _lists(start[order], cuts)], PLACES)
+def _owned(n: int, doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """Places by the bucket that their document belongs to."""
+    order = np.lexsort((start, version, doc, owner := (doc % n).astype(np.int32)))
+    cuts = np.flatnonzero(np.diff(owner[order], prepend=-1))
+    return _named([pa.array(owner[order][cuts]), *(_steps(x[order], cuts) for x in (doc, version, start))], OWNED)
 
 
 def _exchanged(hashed: DataFrame, n: int, later_only: bool) -> DataFrame:
-    """Places whose hash occurs elsewhere too; with `later_only`, all but the first of each hash.
+    """Places whose hash occurs elsewhere too, by document; with `later_only`, all but the first of each hash.
 
-    One task gets all of a bucket's hashes: their number by task falls as the
-    session's shuffle partitions grow.
+    One task gets all of a bucket's hashes, then all places of a bucket's
+    documents: their number by task falls as the session's shuffle partitions grow.
     """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema=None) if (batches := list(batches)) else None
-        if table is None:
+        rows = list(batches)
+        if not rows:
             return
-        sizes = table["a"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-        known = table.filter(pa.array(sizes == 0))
-        for part in known.to_batches(max_chunksize=10_000):
-            yield _marked(*(_summed(part.column(i)) for i in (3, 4, 5)))
-        asked = table.filter(pa.array(sizes > 0)).combine_chunks()
-        if not len(asked):
+        table = pa.Table.from_batches(rows).combine_chunks()
+        known = pa.array(table["a"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False) == 0)
+        if len(decided := table.filter(known).combine_chunks()):
+            yield _owned(n, *(_summed(decided.column(i).combine_chunks()) for i in (3, 4, 5)))
+        if not len(asked := table.filter(pc.invert(known)).combine_chunks()):
             return
         a, b = (asked.column(i).combine_chunks().flatten().to_numpy() for i in (1, 2))
         doc, version, start = (_summed(asked.column(i).combine_chunks()) for i in (3, 4, 5))
@@ -175,12 +178,19 @@ def _exchanged(hashed: DataFrame, n: int, later_only: bool) -> DataFrame:
         else:
             order, _, size = _groups([a], 1)
             found = np.repeat(size > 1, size)
-        found = order[found]
-        if len(found):
-            yield _marked(doc[found], version[found], start[found])
+        if len(found := order[found]):
+            yield _owned(n, doc[found], version[found], start[found])
 
-    sent = hashed.repartitionById(n, F.col("bucket")).mapInArrow(compare, PLACES)
-    return sent.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            table = pa.Table.from_batches(rows)
+            places = [_summed(table.column(i).combine_chunks()) for i in (1, 2, 3)]
+            order, cuts, _ = _groups(places, 2)
+            doc, version, start = (x[order] for x in places)
+            yield _named([pa.array(doc[cuts]), pa.array(version[cuts]), _lists(start, cuts)], PLACES)
+
+    return hashed.repartitionById(n, F.col("bucket")).mapInArrow(compare, OWNED).repartitionById(n, F.col("bucket")).mapInArrow(gather, PLACES)
 
 
 def _anchors(n: int, window: int):
@@ -196,7 +206,8 @@ def _anchors(n: int, window: int):
                 continue
             hashes = run_hashes(flat.hash, length)[at]
             order, first, size = _groups([hashes], 1)
-            yield _by_bucket(n, hashes[order[first]], None, flat.places(at[order[first]]))
+            sent = np.sort(order[first])  # in the order of the texts again, in which places pack well
+            yield _by_bucket(n, hashes[sent], None, flat.places(at[sent]))
             if len(again := order[np.repeat(size > 1, size)]):
                 yield _decided(n, flat.places(at[again]))
 
@@ -223,7 +234,8 @@ def _windows(n: int, window: int):
                 continue
             a, b = run_hashes(flat.hash, window)[at], (run_hashes(flat.hash, window, seed=1)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             order, first, _ = _groups([a, b, *flat.places(at)], 2)
-            yield _by_bucket(n, a[order[first]], b[order[first]], flat.places(at[order[first]]))
+            sent = np.sort(order[first])
+            yield _by_bucket(n, a[sent], b[sent], flat.places(at[sent]))
             later = np.ones(len(order), bool)
             later[first] = False
             if later.any():
