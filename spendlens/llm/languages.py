@@ -68,6 +68,11 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 def _text_evidence(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     """Log likelihoods, rows of one value for each language; zeros for a text without letters."""
+    parts = text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])])
+    return np.concatenate([np.zeros((0, len(LANGUAGES))), *(_slice_evidence(part.column(0), model) for part in parts)])
+
+
+def _slice_evidence(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     codes, ends = _triples(texts)
     starts = np.append(0, ends[:-1])
     filled = np.flatnonzero(ends > starts)

@@ -31,8 +31,8 @@ from spendlens.llm.tokens import text_slices
 
 WINDOW = 20
 PERIOD, COVER = 13, (0, 1, 3, 9)  # all differences modulo 13 occur between members of the cover
-MAX_CACHED = 1_000_000
-SLICE_BYTES = 6_000_000
+MAX_CACHED = 300_000
+SLICE_BYTES = 4_000_000
 
 #: Hashes (96 bits for windows, 64 for anchors) with their places: arrays of the same length, where each place is the
 #: difference from the one before it, which packs well. Rows without hashes hold places already decided.

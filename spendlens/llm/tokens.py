@@ -20,9 +20,9 @@ import pyarrow as pa
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*'?[^\\W_]+|[{SPACE}]*(?:[^\\w{SPACE}]|_)+|[{SPACE}]+")
 #: Distinct words kept by one task; later ones are encoded again when they return.
-MAX_CACHED = 400_000
+MAX_CACHED = 250_000
 #: Characters of text handled at a time, which bounds a task's memory.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 class WordEncoder:
