@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.staging import bounded_sample, staged
+from spendlens.llm.staging import bounded_sample, in_small_batches, staged
 from spendlens.llm.tokens import text_slices
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -129,7 +129,7 @@ def identify(docs: DataFrame, text: Column, declared: Column, host: Column) -> D
     no language; a null text has no letters and is not accepted. Columns named
     like the three new ones are replaced.
     """
-    named = docs.select(
+    named = in_small_batches(docs).select(
         F.struct("*").alias("whole"),
         text.alias("text"),
         F.lower(F.substring_index(F.trim(declared), "-", 1)).alias("declared"),

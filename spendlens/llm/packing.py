@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.staging import staged
+from spendlens.llm.staging import in_small_batches, staged
 from spendlens.llm.tokens import WordEncoder, text_slices
 
 #: Steps of the search for one filling; the best one found so far is taken when they are used up.
@@ -129,7 +129,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
                     seen[length] += 1
             yield _batch(rows, PIECES)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:

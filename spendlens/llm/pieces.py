@@ -22,6 +22,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.llm.staging import in_small_batches
 from spendlens.llm.tokens import MAX_CACHED, text_slices
 
 MARK = "▁"  # stands for a space
@@ -193,4 +194,4 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
     schema = "doc_id long, n_pieces long, ids_crc32 long, restored boolean, n_differing long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.llm.staging import in_small_batches
 from spendlens.llm.tokens import text_slices
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -148,7 +149,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(
         scan,
         "doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
         "base_sha256 string, spans string, n_added long, lowest_score double",
@@ -172,4 +173,4 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     def redacted(texts):
         return texts.map(redact, na_action="ignore")
 
-    return docs.withColumn("text", redacted("text"))
+    return in_small_batches(docs).withColumn("text", redacted("text"))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.staging import shuffle_partitions
+from spendlens.llm.staging import in_small_batches, shuffle_partitions
 from spendlens.llm.tokens import text_slices
 
 WINDOW = 20
@@ -254,7 +254,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
     if window < PERIOD + 1:
         raise ValueError(f"a window needs more than {PERIOD} words")
     n = shuffle_partitions(docs)
-    known = docs.withColumn("version", F.hash("text"))
+    known = in_small_batches(docs).withColumn("version", F.hash("text"))
     keys = [F.col("doc_id").cast("long").alias("doc_id"), "version", "text"]
     anchors = known.where("doc_id is not null").select(*keys).mapInArrow(_anchors(n, window), HASHES)
     shared = _exchanged(anchors, n, later_only=False)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.components import components
-from spendlens.llm.staging import staged
+from spendlens.llm.staging import in_small_batches, staged
 from spendlens.llm.tokens import text_slices
 
 SEED = 42
@@ -71,7 +71,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             bits = fingerprint_bits(np.concatenate(hashes), np.cumsum([len(x) for x in hashes]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(printed, "doc_id long, fingerprint long")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(printed, "doc_id long, fingerprint long")
 
 
 class BKTree:

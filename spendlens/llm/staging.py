@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from spendlens.session import scratch_root
 
+BATCH_ROWS = 1_000
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written once as Parquet in the session's shared folder and read back.
@@ -19,6 +21,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """`docs`, with its session set to send texts to Python in batches of at most BATCH_ROWS rows.
+
+    Spark's usual 10,000 rows are meant for numbers; so many texts fill a task's memory several times over.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return docs
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """Partitions that the session's shuffles have; set it so that one fits a task's memory."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

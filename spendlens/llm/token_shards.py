@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.staging import bounded_sample, shuffle_partitions
+from spendlens.llm.staging import bounded_sample, in_small_batches, shuffle_partitions
 from spendlens.llm.tokens import WordEncoder, text_slices
 
 #: Documents whose ids train the dictionary; it only affects the size of the files.
@@ -63,7 +63,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int)
     Null texts count as empty and documents without doc_id come first. Rows that
     repeat a doc_id are kept, one behind the other. An empty table gives no shards.
     """
-    spark = docs.sparkSession
+    spark = in_small_batches(docs).sparkSession
     dictionary = train_dictionary(docs, tokenizer, end_id)
     sha256 = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(sha256, dictionary)], "sha256 string, dictionary binary").write.parquet(f"{path}/dictionary")

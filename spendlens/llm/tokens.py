@@ -75,3 +75,4 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # the worker process lives on
