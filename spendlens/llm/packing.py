@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.staging import in_small_batches, staged
-from spendlens.llm.tokens import WordEncoder, text_slices
+from spendlens.llm.tokens import word_encoder, text_slices
 
 #: Steps of the search for one filling; the best one found so far is taken when they are used up.
 SEARCH_STEPS = 3_000
@@ -114,7 +114,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = WordEncoder(tokenizer), TaskContext.get().partitionId(), Counter()
+        encoder, part, seen = word_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
         end = np.uint32(end_id).tobytes()
         for batch in text_slices(batches):
             rows = []

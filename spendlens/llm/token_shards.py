@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.staging import bounded_sample, in_small_batches, shuffle_partitions
-from spendlens.llm.tokens import WordEncoder, text_slices
+from spendlens.llm.tokens import word_encoder, text_slices
 
 #: Documents whose ids train the dictionary; it only affects the size of the files.
 DICTIONARY_DOCS = 1_000
@@ -42,7 +42,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encoder, samples = WordEncoder(tokenizer), []
+        encoder, samples = word_encoder(tokenizer), []
         for batch in text_slices(batches):
             samples += [_packed(x, end_id) for x in encoder.ids(_texts(batch))]
         if not samples:
@@ -69,7 +69,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int)
     spark.createDataFrame([(sha256, dictionary)], "sha256 string, dictionary binary").write.parquet(f"{path}/dictionary")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, compressor = WordEncoder(tokenizer), _compressor(dictionary)
+        encoder, compressor = word_encoder(tokenizer), _compressor(dictionary)
         part = TaskContext.get().partitionId()
         for shard, batch in enumerate(text_slices(batches)):
             ids = [x + np.uint32(end_id).tobytes() for x in encoder.ids(_texts(batch))]

@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding of whole texts, with each distinct word encoded once per task.
+"""Byte-level BPE encoding of whole texts, with each distinct word encoded once per worker process.
 
 A byte-level BPE tokenizer first cuts a text into words, and no token crosses a
 cut. So a text's ids are its words' ids joined, and a word seen before needs
@@ -12,14 +12,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 #: Unicode's White_Space characters, which is what the tokenizer's own pattern splits on.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[{SPACE}]*'?[^\\W_]+|[{SPACE}]*(?:[^\\w{SPACE}]|_)+|[{SPACE}]+")
-#: Distinct words kept by one task; later ones are encoded again when they return.
+WORD = re.compile(f" ?[^\\W_]+|[{SPACE}]*'?[^\\W_]+|[{SPACE}]*(?:[^\\w{SPACE}]|_)+|[{SPACE}]+")
+#: Distinct words kept by a worker process; later ones are encoded again when they return.
 MAX_CACHED = 250_000
 #: Characters of text handled at a time, which bounds a task's memory.
 SLICE_CHARS = 2_000_000
@@ -43,7 +44,7 @@ class WordEncoder:
     def ids(self, texts: list[str]) -> list[bytes]:
         parts = [WORD.findall(text) for text in texts]
         known = self.cache
-        new = list({word for words in parts for word in words if word not in known})
+        new = list(set().union(*parts).difference(known))
         fresh = dict(zip(new, self.encode_words(new), strict=True))
         if len(known) + len(fresh) <= MAX_CACHED:
             known.update(fresh)
@@ -52,6 +53,12 @@ class WordEncoder:
         return [b"".join(map(known.__getitem__, words)) for words in parts]
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder for a tokenizer file, made once in a worker process, so that its tasks share the words seen."""
+    return WordEncoder(path)
+
+
 class _Both(dict):
     """Words of this slice, and behind them the cached ones."""
 
