@@ -61,11 +61,13 @@ def _started(table: pa.Table) -> pa.Table:
 def _improved(met: pa.Table, table: pa.Table) -> pa.Table:
     """The best neighbours of each vector among those it has met."""
     vectors = _matrix(table["vector"])[np.argsort(table["at"].to_numpy())].astype(np.float32)
-    near = np.zeros((len(vectors), min(NEIGHBOURS, max(len(vectors) - 1, 0))), np.int32)
+    near = np.repeat(np.arange(len(vectors), dtype=np.int32)[:, None], min(NEIGHBOURS, len(vectors) - 1), axis=1)
     for at, others in zip(met["at"].to_pylist(), (x for chunk in met["met"].chunks for x in chunk), strict=True):
         others = np.unique(others.values.to_numpy())
         others = others[others != at]
-        near[at] = others[_best((vectors[others] @ vectors[at])[None], near.shape[1])[0]]
+        if len(others):  # where they are few, the vector's own place fills the list
+            best = others[_best((vectors[others] @ vectors[at])[None], near.shape[1])[0]]
+            near[at, : len(best)] = best
     return _listed(table["shard"][0].as_py(), near)
 
 

@@ -29,7 +29,7 @@ MARK = "▁"  # stands for a space
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 #: Distinct words encoded together.
-WORDS = re.compile(" *[^ ]+| +")
+WORDS = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+")
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -153,10 +153,10 @@ class PieceEncoder:
         if not self.model.words_apart:
             return self._encode(texts)
         parts = [WORDS.findall(f" {text}") if text else [] for text in texts]
-        new = list({word for words in parts for word in words if word not in self.cache})
+        new = list(set().union(*parts).difference(self.cache))
         fresh = dict(zip(new, self._encode([x[1:] for x in new]), strict=True))
-        lone = [x for x in (" ",) if x in fresh]  # a text of nothing but the added space
-        fresh |= {x: np.array([self.reference.piece_to_id(MARK)], "<u4").tobytes() for x in lone}
+        marker = np.array([self.reference.piece_to_id(MARK)], "<u4").tobytes()
+        fresh |= {word: marker for word in (" ", MARK) if word in fresh}  # nothing is left of these for the normaliser
         known = {**self.cache, **fresh} if len(self.cache) + len(fresh) > MAX_CACHED else self.cache
         known.update(fresh)
         return [b"".join(map(known.__getitem__, words)) for words in parts]

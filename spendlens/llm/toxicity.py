@@ -22,7 +22,7 @@ from spendlens.llm.staging import bounded_sample, staged
 #: Labelled documents used for training, at most.
 TRAINING_DOCS = 20_000
 #: A word stands for its first letters, cut at these lengths, so that inflected and compound forms count together.
-STEMS = (4, 7)
+STEMS = (4, 5, 6)
 #: Stems known to the models: those whose presence depends most on a category (chi-squared), at most and at least.
 VOCABULARY, LEAST_CHI_SQUARED = 4_000, 15.0
 FOLDS = 3
@@ -45,7 +45,11 @@ class Chain:
 
 def _stems(text: str) -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\pL+"), F.lit(0))
-    return F.array_distinct(F.concat(*(F.transform(words, lambda x, n=n: F.substring(x, 1, n)) for n in STEMS)))
+
+    def cut(length: int) -> Column:
+        return F.transform(words, lambda word: F.substring(word, 1, length))
+
+    return F.array_distinct(F.concat(*map(cut, STEMS)))
 
 
 def _with_earlier(rows: DataFrame, earlier: list[str]) -> DataFrame:
