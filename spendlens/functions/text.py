@@ -73,8 +73,9 @@ def contains_any(c: Column | str, needles) -> Column:
 
 
 def like_anywhere(text: Column, pattern: Column) -> Column:
-    """SQL `text LIKE '%' || pattern || '%'`, with the pattern's own '_' and '%' as wildcards."""
-    return F.like(text, F.concat(F.lit("%"), pattern, F.lit("%")))
+    """SQL `text LIKE '%' || pattern || '%'`, with the pattern's own '_' and '%' as wildcards; a backslash is itself."""
+    literal = F.replace(pattern, F.lit("\\"), F.lit("\\\\"))
+    return F.like(text, F.concat(F.lit("%"), literal, F.lit("%")))
 
 
 def _regex_escape(s: str) -> str:

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens import rules
-from spendlens.functions.sizing import MAX_BROADCAST_ROWS, fits_broadcast
 from spendlens.functions.time import instant
 from spendlens.functions.text import (
     contains_any,
@@ -212,11 +211,6 @@ def ad_candidate_leads(lead_store: DataFrame, touch_store: DataFrame) -> DataFra
 # ---------------------------------------------------------------- project keywords
 
 
-def usable_project_keys(project_map: DataFrame) -> DataFrame:
-    """Keyword rows that are valid LIKE patterns (a backslash would be an escape)."""
-    return project_map.where(F.col("project_key").isNotNull() & ~F.col("project_key").contains("\\"))
-
-
 def keyword_tier(key: Column, wildcard: Column) -> Column:
     """Lowest tier at which a keyword pattern matches the candidate's best touch, else NULL.
 
@@ -239,57 +233,41 @@ def keyword_tier(key: Column, wildcard: Column) -> Column:
     )
 
 
-KEY_GRAM = 3
-
+ANCHOR_LENGTH = 3
 
-def _keyword_pairs_by_broadcast(side: DataFrame, keys: DataFrame) -> DataFrame:
-    """(candidate, key) pairs that match, testing every key next to each candidate."""
-    return side.join(F.broadcast(keys), keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull(), "inner")
 
+def _keyword_pairs(side: DataFrame, keys: DataFrame) -> DataFrame:
+    """(candidate, key) pairs that match, found through an equi-join on a short anchor.
 
-def _keyword_pairs_by_gram(side: DataFrame, keys: DataFrame) -> DataFrame:
-    """(candidate, key) pairs that match, found through an equi-join on a 3-character anchor.
-
-    Any text a key matches contains the key's first run of three literal
-    characters (no '_' or '%'), and every tested field is a substring of the
-    search text or the channel name. So the candidates' distinct 3-grams of
-    those two texts are joined to the keys' anchors, and only the pairs found
-    are tested exactly. Linear in text length; no candidate-by-key product.
+    Any text a key matches contains each of the key's literal runs (no '_' or
+    '%'), and every tested field is a substring of the search text or the
+    channel name. So the pieces of one to three characters of those two texts
+    are joined to the keys' anchors, the longest such piece of each key, and only
+    the pairs found are tested exactly. A key without a literal character has an
+    empty anchor, which every text holds.
     """
     channel = F.lower(F.trim(F.coalesce(F.col("channel_name"), F.lit(""))))
     texts = side.select("buy_id", F.explode(F.array(F.col("search_text"), channel)).alias("t"))
-    grams = texts.select(
-        "buy_id",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length("t") - (KEY_GRAM - 1), F.lit(1))),
-                lambda i: F.substring("t", i, KEY_GRAM),
-            )
-        ).alias("gram"),
-    ).distinct()
-    anchored = keys.withColumn("gram", F.regexp_extract("pm_key", "([^_%]{" + str(KEY_GRAM) + "})", 1))
-    found = grams.join(anchored.where(F.col("gram") != ""), "gram", "inner").drop("gram").distinct()
-    long_pairs = found.join(side, "buy_id", "inner").where(
-        keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull()
-    )
-    short = anchored.where(F.col("gram") == "").drop("gram")
-    if not fits_broadcast(short, MAX_BROADCAST_ROWS):
-        raise ValueError(f"more than {MAX_BROADCAST_ROWS} project keys lack a {KEY_GRAM}-character literal run")
-    return long_pairs.unionByName(_keyword_pairs_by_broadcast(side, short))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("t"), F.lit(1)))
+    lengths = range(1, ANCHOR_LENGTH + 1)
 
+    def pieces_of(length: int) -> Column:
+        return F.transform(starts, lambda i: F.substring(F.col("t"), i, F.lit(length)))
 
-def project_matches(
-    candidates: DataFrame, project_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+    anchors = texts.select("buy_id", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *map(pieces_of, lengths)))).alias("anchor"))
+    runs = [F.nullif(F.regexp_extract("pm_key", "[^_%]{" + str(n) + "}", 0), F.lit("")) for n in reversed(lengths)]
+    anchored = keys.withColumn("anchor", F.coalesce(*runs, F.lit("")))
+    found = anchors.join(anchored, "anchor", "inner").drop("anchor").distinct()
+    return found.join(side, "buy_id", "inner").where(keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull())
+
+
+def project_matches(candidates: DataFrame, project_map: DataFrame) -> DataFrame:
     """Best project keyword per candidate lead; leads without any match are absent.
 
-    A keyword map within `max_broadcast_rows` (checked by counting) is
-    broadcast, so the pattern test runs next to each candidate without
-    shuffling the leads; a larger map is matched through an equi-join on
-    3-character anchors instead. Order: lowest tier, longest key, then least
-    key, cabinet_id and project name.
+    Each key is a LIKE pattern. Order: lowest tier, longest key, then least key,
+    cabinet_id and project name.
     """
-    keys = usable_project_keys(project_map).select(
+    keys = project_map.where(F.col("project_key").isNotNull()).select(
         F.col("project_key").alias("pm_key"),
         F.col("project_name").alias("pm_project_name"),
         F.col("cabinet_id").alias("pm_cabinet_id"),
@@ -297,10 +275,7 @@ def project_matches(
         F.col("project_key").rlike("[_%]").alias("pm_wild"),
     )
     side = candidates.select("buy_id", "term_norm", "campaign_norm", "content_norm", "search_text", "channel_name")
-    if fits_broadcast(keys, max_broadcast_rows):
-        pairs = _keyword_pairs_by_broadcast(side, keys)
-    else:
-        pairs = _keyword_pairs_by_gram(side, keys)
+    pairs = _keyword_pairs(side, keys)
     ranked = pairs.select(
         "buy_id",
         F.struct(

@@ -184,7 +184,7 @@ features AS (
             WHEN lower(trim(coalesce(c.channel_name, ''), ' ')) LIKE '%' || p.project_key || '%' THEN 9
         END AS tier
     FROM candidates c, project_map p
-    WHERE strpos(p.project_key, '\') = 0
+    WHERE p.project_key IS NOT NULL
 ), best AS (
     SELECT *, row_number() OVER (
         PARTITION BY buy_id

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from spendlens import rules
 from spendlens.functions.time import day
 from spendlens.operators.attribution import candidate_leads, project_matches, touch_tier
 
+FEATURES = 1 << 14  # sources and mediums are free text: they are hashed, not listed
 CATEGORICAL = ("source_norm", "medium_norm", "reason", "channel_type_norm", "project_tier")
 NUMERIC = (
     "has_campaign", "has_group", "has_phrase", "touches", "ad_touches", "days_first_touch", "created_hour",
@@ -37,7 +38,12 @@ def _category(c) -> F.Column:
 
 
 def lead_features(lead_store: DataFrame, touch_store: DataFrame, project_map: DataFrame) -> DataFrame:
-    """One feature row per non-deleted candidate lead, with its target label."""
+    """One feature row per non-deleted candidate lead, with its target label.
+
+    Only touches up to the lead's creation count: a new lead has no later ones.
+    """
+    created = lead_store.select("estate_buy_id", "created_at")
+    touch_store = touch_store.join(created, "estate_buy_id").where("date_added <= created_at").select(*touch_store.columns)
     cand = candidate_leads(lead_store, touch_store).where(F.col("status_norm") != rules.DELETED_STATUS)
     tiers = project_matches(cand, project_map).select("buy_id", F.col("tier").cast("string").alias("project_tier"))
     history = (
@@ -71,13 +77,9 @@ def lead_features(lead_store: DataFrame, touch_store: DataFrame, project_map: Da
 
 
 def _estimator() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=c + "_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[c + "_ix" for c in CATEGORICAL], outputCols=[c + "_oh" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[c + "_oh" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
+    hasher = FeatureHasher(inputCols=[*CATEGORICAL, *NUMERIC], outputCol="features", numFeatures=FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    return Pipeline(stages=indexers + [encoder, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def fit_and_score(features: DataFrame, cutoff: dt.date):

@@ -22,6 +22,9 @@ from spendlens.operators.attribution import (
 )
 
 
+SPREAD = 16
+
+
 def eligible_touches(lead_store: DataFrame, touch_store: DataFrame) -> DataFrame:
     """Touches that pass the candidate test themselves and precede (or equal) their lead's creation.
 
@@ -44,7 +47,10 @@ def eligible_touches(lead_store: DataFrame, touch_store: DataFrame) -> DataFrame
         *parsed_id_columns(),
         candidate_reason().alias("reason"),
     ).where(F.col("reason").isNotNull())
-    joined = touches.join(leads, "buy_id", "inner")
+    # A lead's touches are spread over SPREAD tasks, so one with very many does not land in a single task.
+    spread = leads.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    touches = touches.withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+    joined = touches.join(spread, ["buy_id", "spread"], "inner").drop("spread")
     return joined.where(F.col("date_added") <= F.col("created_at"))
 
 
@@ -147,10 +153,10 @@ def _converge(step, start: DataFrame, keys: list[str], max_iterations: int, tole
             value = nxt
             if (moved.first().d or 0.0) < tolerance:
                 log.info("Markov values converged after %d iterations", i)
-                break
+                return value
         else:
             value = nxt
-    return value
+    raise RuntimeError(f"Markov values still move by more than {tolerance} after {max_iterations} iterations")
 
 
 def markov_channel_attribution(

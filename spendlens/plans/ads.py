@@ -30,6 +30,17 @@ FACT_KEYS = {
 FACT_SCHEMAS = {"campaign": S.CAMPAIGN_FACTS, "placement": S.PLACEMENT_FACTS, "criterion": S.CRITERION_FACTS}
 
 
+SHOWN = 20
+
+
+class MissingColumnsError(RuntimeError):
+    """Reports with data rows lack a required column; nothing was written."""
+
+    def __init__(self, slices: list[tuple]):
+        self.slices = slices
+        super().__init__("reports lack required columns: " + ", ".join(f"{cabinet}/{day}" for cabinet, day in slices))
+
+
 class IncompleteSlicesError(RuntimeError):
     """Some expected cabinet-days lacked a readable report; they were left untouched."""
 
@@ -83,8 +94,14 @@ def ingest_ads(
     `campaigns` is the dimension to start from when the store has none yet.
     """
     spark = reports.sparkSession
+    lacking = D.report_required_columns(D.in_window(reports, window)).select("cabinet_id", "report_day").distinct()
+    failed = lacking.orderBy("report_day", "cabinet_id").limit(SHOWN).collect()
+    if failed and fail_on_incomplete:
+        raise MissingColumnsError([(r.cabinet_id, r.report_day) for r in failed])
     ready = D.reports_of_complete_slices(accounts, reports, window)
     slices = D.complete_slices(accounts, reports, window)
+    if failed:  # such a cabinet-day keeps its old facts
+        ready, slices = (x.join(lacking, ["cabinet_id", "report_day"], "left_anti").select(*x.columns) for x in (ready, slices))
     stamp = ntz(run_ts)
     versions = {}
     for kind, table in FACT_TABLES.items():

@@ -28,7 +28,12 @@ class NightlyReport:
     tables: dict = field(default_factory=dict)
 
 
-def nightly_refresh(tables: Tables, store: TableStore, p: RunParams) -> NightlyReport:
+class MartMismatchError(RuntimeError):
+    """The two marts' totals differ for some cabinets."""
+
+
+def nightly_refresh(tables: Tables, store: TableStore, p: RunParams, fail_on_mismatch: bool = True) -> NightlyReport:
+    """Run the chain; by default it fails when the marts' totals differ for a cabinet."""
     report = NightlyReport()
     ingest = ads_job.ingest_ads(
         tables.ad_reports, tables.ad_accounts, tables.campaigns, store, p.ad_window, p.run_ts,
@@ -48,6 +53,8 @@ def nightly_refresh(tables: Tables, store: TableStore, p: RunParams) -> NightlyR
         campaign_mart, store.read("criterion_facts"), matched, store
     )
     report.cabinet_mismatches = Q.reconcile_by_cabinet(campaign_mart, criterion_mart).count()
+    if report.cabinet_mismatches and fail_on_mismatch:
+        raise MartMismatchError(f"the marts' totals differ for {report.cabinet_mismatches} cabinets")
     report.tables = {
         name: store.latest_version(name)
         for name in ("campaign_facts", "placement_facts", "criterion_facts", "campaigns", "lead_store",
@@ -57,8 +64,8 @@ def nightly_refresh(tables: Tables, store: TableStore, p: RunParams) -> NightlyR
 
 
 def nightly_result(tables: Tables, store: TableStore, p: RunParams) -> DataFrame:
-    """Run the chain and return the published criterion view."""
-    nightly_refresh(tables, store, p)
+    """Run the chain and return the criterion view, also where totals differ, for inspection."""
+    nightly_refresh(tables, store, p, fail_on_mismatch=False)
     from spendlens.operators.marts import criterion_view
 
     return criterion_view(store.read("criterion_mart"))

@@ -33,7 +33,10 @@ def stream_report_ingest(
     clock,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Keep the three fact tables current as report files land (re-landings included)."""
+    """Keep the three fact tables current as report files land (re-landings included).
+
+    A slice that a later landing leaves incomplete loses its facts, as in a load of all reports at once.
+    """
     log_root = f"{store.root}/_landing_log"
     spark = reports.sparkSession
 
@@ -56,7 +59,7 @@ def stream_report_ingest(
         for kind, table in FACT_TABLES.items():
             fresh = D.daily_facts(ready, kind).withColumn("created_at", stamp).withColumn("updated_at", stamp)
             target = store.read_or(table, _empty_facts(spark, kind))
-            store.write(merge_fact_slices(target, fresh, complete, FACT_KEYS[kind]), table)
+            store.write(merge_fact_slices(target, fresh, touched, FACT_KEYS[kind]), table)
         now = clock(batch_id)
         pending = status.where(~F.col("complete")).select(
             "login", "cabinet_id", "day", "campaign_state", "placement_state", "criterion_state",

@@ -71,7 +71,8 @@ def stream_touch_sync(
     updated_at, then the remaining columns; updated_at in the store becomes the
     load time of the batch that last wrote the row.
     """
-    updates = _latest_by_key(touches, "id", ["date_added", "updated_at"])
+    dated = touches.where("date_added is not null or updated_at is not null")  # others lie in no load window
+    updates = _latest_by_key(dated, "id", ["date_added", "updated_at"])
 
     def stamp(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn("updated_at", ntz(clock(batch_id)))

@@ -1,4 +1,6 @@
-"""Project keyword matching: LIKE semantics, tie-breaks, and the same result without a broadcast."""
+"""Project keyword matching: LIKE semantics, tie-breaks, and the same result as trying every key."""
+
+from pyspark.sql import functions as F
 
 from builders import T0, lead, rows, touch
 from spendlens import schemas as S
@@ -35,18 +37,38 @@ def test_keyword_tiers_and_tie_breaks(spark):
     assert 5 not in got
 
 
-def test_anchor_join_equals_broadcast(spark):
+def _tried_on_all(cand, keys):
+    """Each candidate's best tier and longest key, with every key tried on every candidate."""
+    named = keys.select(F.col("project_key").alias("k"), F.col("project_key").rlike("[_%]").alias("wild"))
+    tried = cand.crossJoin(named).withColumn("tier", A.keyword_tier(F.col("k"), F.col("wild"))).where("tier is not null")
+    best = tried.groupBy("buy_id").agg(F.min(F.struct("tier", -F.length("k"), "k")).alias("m"))
+    return sorted((r.buy_id, r.m.tier, r.m.k) for r in best.collect())
+
+
+def _matched(cand, keys):
+    return sorted((r.buy_id, r.tier, r.project_key) for r in A.project_matches(cand, keys).collect())
+
+
+def test_anchors_find_what_trying_every_key_finds(spark):
     cand, keys = _candidates(spark), _keys(spark)
-    broadcast = sorted(map(tuple, A.project_matches(cand, keys).collect()))
-    anchored = sorted(map(tuple, A.project_matches(cand, keys, max_broadcast_rows=2).collect()))
-    assert anchored == broadcast
+    assert _matched(cand, keys) == _tried_on_all(cand, keys)
 
 
-def test_anchor_join_equals_broadcast_on_tables(spark, sf001):
+def test_anchors_find_what_trying_every_key_finds_on_tables(spark, sf001):
     from spendlens.sources.tables import Tables
 
     t = Tables(spark, sf001)
     cand = A.candidate_leads(t.lead_store, t.touch_store)
-    broadcast = sorted(map(tuple, A.project_matches(cand, t.project_map).collect()))
-    anchored = sorted(map(tuple, A.project_matches(cand, t.project_map, max_broadcast_rows=5).collect()))
-    assert anchored == broadcast and len(broadcast) > 100
+    found = _matched(cand, t.project_map)
+    assert found == _tried_on_all(cand, t.project_map) and len(found) > 100
+
+
+def test_backslashes_short_keys_and_bare_wildcards(spark):
+    # Made-up keys and terms.
+    terms = ["дом\\парк", "дом1парк\\", "я", "zz"]
+    touches = [touch(i, i, T0, utm_source="yandex", utm_medium="cpc", utm_term=x) for i, x in enumerate(terms, 1)]
+    leads = [lead(i, T0, "Новая") for i in range(1, 5)]
+    cand = A.candidate_leads(rows(spark, S.LEAD_STORE, leads), rows(spark, S.TOUCHES, touches))
+    short = [f"{a}_{b}" for a in "бвгд" for b in "жзик"]
+    keys = rows(spark, S.PROJECT_MAP, [{"project_key": k, "project_name": k} for k in ["дом\\парк", "м_парк\\", "я", "%", *short]])
+    assert _matched(cand, keys) == [(1, 1, "дом\\парк"), (2, 2, "м_парк\\"), (3, 1, "я"), (4, 2, "%")]
