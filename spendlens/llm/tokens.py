@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -20,8 +22,10 @@ import pyarrow as pa
 #: Unicode's White_Space characters, which is what the tokenizer's own pattern splits on.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^\\W_]+|[{SPACE}]*'?[^\\W_]+|[{SPACE}]*(?:[^\\w{SPACE}]|_)+|[{SPACE}]+")
+#: Words that the tokenizer's own pattern leaves whole, so that its model can take them without a further look for cuts.
+WHOLE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Distinct words kept by a worker process; later ones are encoded again when they return.
-MAX_CACHED = 250_000
+MAX_CACHED = 750_000
 #: Characters of text handled at a time, which bounds a task's memory.
 SLICE_CHARS = 2_000_000
 
@@ -31,21 +35,31 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; idle helper threads cost CPU time
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        #: How the model spells a space and each letter of WHOLE that takes more than one byte.
+        self.spelling = {ord(x): as_bytes.pre_tokenize_str(x)[0][0] for x in (" ", *map(chr, range(0xC0, 0x100)))}
         self.cache: dict[str, bytes] = {}
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each of the distinct `words`."""
+        whole, space = list(filter(WHOLE.fullmatch, words)), self.spelling[32]
+        spelt = (x.replace(" ", space) if x.isascii() else x.translate(self.spelling) for x in whole)
+        found = {word: _packed([x.id for x in tokens]) for word, tokens in zip(whole, map(self.model.tokenize, spelt), strict=True)}
+        others = [x for x in words if x not in found]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found.update(zip(others, (_packed(x.ids) for x in encoded), strict=True))
+        return found
 
     def ids(self, texts: list[str]) -> list[bytes]:
         parts = [WORD.findall(text) for text in texts]
         known = self.cache
         new = list(set().union(*parts).difference(known))
-        fresh = dict(zip(new, self.encode_words(new), strict=True))
+        fresh = self.encode_words(new)
         if len(known) + len(fresh) <= MAX_CACHED:
             known.update(fresh)
         else:
@@ -53,6 +67,13 @@ class WordEncoder:
         return [b"".join(map(known.__getitem__, words)) for words in parts]
 
 
+def _packed(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 @cache
 def word_encoder(path: str) -> WordEncoder:
     """The encoder for a tokenizer file, made once in a worker process, so that its tasks share the words seen."""
