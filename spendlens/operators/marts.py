@@ -441,17 +441,22 @@ VIEW_COLUMNS = (
 )
 
 
+def criterion_view_columns(vat: str = str(rules.VAT_FACTOR)) -> list[str]:
+    """The view's columns as SQL over the criterion mart: its own, calendar columns and exact VAT-inclusive cost."""
+    added = {
+        "year": "year(date)",
+        "month": "month(date)",
+        "month_start": "trunc(date, 'month')",
+        "year_month": "date_format(date, 'yyyy-MM')",
+        "quarter": "quarter(date)",
+        "cost_with_vat": f"cast(cost * cast('{vat}' as decimal(3,2)) as decimal(28,8))",
+    }
+    return [f"{added[c]} AS {c}" if c in added else c for c in VIEW_COLUMNS]
+
+
 def criterion_view(criterion_mart: DataFrame, vat: str = str(rules.VAT_FACTOR)) -> DataFrame:
     """The criterion mart with calendar columns and exact VAT-inclusive cost."""
-    return criterion_mart.select(
-        "*",
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
-        F.trunc("date", "month").alias("month_start"),
-        F.date_format("date", "yyyy-MM").alias("year_month"),
-        F.quarter("date").alias("quarter"),
-        (F.col("cost") * F.lit(vat).cast("decimal(3,2)")).cast("decimal(28,8)").alias("cost_with_vat"),
-    ).select(*VIEW_COLUMNS)
+    return criterion_mart.selectExpr(*criterion_view_columns(vat))
 
 
 # ---------------------------------------------------------------- schema evolution

@@ -2,7 +2,7 @@
 
 Checks run on the batch before anything is written: a NULL key or a leftover
 NaN fails the job. Diagnostics (NULL profile, oversized IDs, duplicate
-summary) are returned for logging. The new store is written as a new version
+summary) are logged. The new store is written as a new version
 and committed only when complete, so a stopped run leaves the previous store
 in force and a re-run with the same inputs reaches the same state.
 """
@@ -10,7 +10,7 @@ in force and a re-run with the same inputs reaches the same state.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import logging
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +18,18 @@ from spendlens.operators import crm as C
 from spendlens.operators import quality as Q
 from spendlens.plans.storage import TableStore
 
+log = logging.getLogger(__name__)
 
-@dataclass
-class SyncResult:
-    version: str
-    null_profile: DataFrame
-    oversized: DataFrame | None
-    duplicates: DataFrame
+
+def log_diagnostics(batch: DataFrame, key: str, ids: list[str], table: str) -> None:
+    """Log NULL counts, IDs beyond 64 bits and repeated keys of a batch: a few rows for each column at most."""
+    found = {
+        "NULL values": Q.null_profile(batch),
+        "oversized IDs": Q.oversized_ids(batch, ids),
+        "duplicates": Q.duplicate_summary(batch, key, table),
+    }
+    for what, rows in found.items():
+        log.info("%s, %s: %s", table, what, [row.asDict() for row in rows.collect()] or "none")
 
 
 def sync_leads(
@@ -34,21 +39,16 @@ def sync_leads(
     store: TableStore,
     window: C.LoadWindow,
     run_ts: dt.datetime,
-) -> SyncResult:
-    """Merge changed leads into `lead_store` (starting from `initial_store` when the store has none)."""
+) -> str:
+    """Merge changed leads into `lead_store` (starting from `initial_store` when the store has none); returns the new version."""
     changed = C.changed_leads_window(crm_leads, crm_contacts, window)
+    log_diagnostics(changed, "estate_buy_id", ["estate_buy_id", "contacts_id", "deal_id", "estate_sell_id"], "crm_leads")
     batch = C.lead_batch(crm_leads, crm_contacts, window)
     C.assert_no_null_keys(batch, "estate_buy_id", "lead sync")
     C.assert_no_nan(batch, "lead sync")
     current = store.read_or("lead_store", initial_store)
     merged = C.merge_leads(current, batch, run_ts)
-    version = store.write(merged, "lead_store")
-    return SyncResult(
-        version,
-        Q.null_profile(changed),
-        None,
-        Q.duplicate_summary(changed, "estate_buy_id", "crm_leads"),
-    )
+    return store.write(merged, "lead_store")
 
 
 def sync_touches(
@@ -57,16 +57,11 @@ def sync_touches(
     store: TableStore,
     window: C.LoadWindow,
     run_ts: dt.datetime,
-) -> SyncResult:
-    """Merge changed touches into `touch_store` (starting from `initial_store` when the store has none)."""
+) -> str:
+    """Merge changed touches into `touch_store` (starting from `initial_store` when the store has none); returns the new version."""
     changed = C.changed_touches_window(crm_touches, window)
+    log_diagnostics(changed, "id", ["utm_campaign_id", "utm_ad_id", "utm_phrase_id"], "crm_touches")
     batch = C.touch_batch(crm_touches, window)
     C.assert_no_null_keys(batch, "id", "touch sync")
     current = store.read_or("touch_store", initial_store)
-    version = store.write(C.merge_touches(current, batch, run_ts), "touch_store")
-    return SyncResult(
-        version,
-        Q.null_profile(changed),
-        Q.oversized_ids(changed, ["utm_campaign_id", "utm_ad_id", "utm_phrase_id"]),
-        Q.duplicate_summary(changed, "id", "crm_touches"),
-    )
+    return store.write(C.merge_touches(current, batch, run_ts), "touch_store")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import attribution as A
 from spendlens.operators import marts as M
 from spendlens.operators import quality as Q
-from spendlens.plans.storage import TableStore, publish_view
+from spendlens.plans.storage import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -44,17 +44,25 @@ def rebuild_campaign_mart(
 
 
 def rebuild_criterion_mart(
-    campaign_mart: DataFrame, criterion_facts: DataFrame, matched: DataFrame, store: TableStore
+    campaign_mart: DataFrame, criterion_facts: DataFrame, matched: DataFrame, store: TableStore,
+    cabinets_must_agree: bool = False,
 ) -> DataFrame:
-    """Build the criterion mart, gate it on reconciliation, then write and publish it with its view."""
+    """Build and write the criterion mart, and publish it with its view once it reconciles with the campaign mart.
+
+    Totals must agree for each day and, with `cabinets_must_agree`, for each cabinet.
+    """
     mart = M.build_criterion_mart(campaign_mart, criterion_facts, matched)
-    staged_version = store.write(mart, "criterion_mart_staged", partition_by=["date"])
-    staged = store.spark.read.parquet(store.table_path("criterion_mart_staged", staged_version))
-    mismatches = Q.reconcile_by_day(campaign_mart, staged)
-    if not mismatches.isEmpty():
-        sample = mismatches.orderBy(F.col("date").asc_nulls_last()).limit(20).collect()
-        raise Q.ReconciliationError(f"criterion mart does not reconcile with the campaign mart: {sample}")
-    store.write(staged, "criterion_mart", partition_by=["date"])
-    published = store.read("criterion_mart")
-    publish_view(M.criterion_view(published), CRITERION_VIEW)
-    return published
+    version = store.stage(mart, "criterion_mart", partition_by=["date"])
+    staged = store.spark.read.parquet(store.table_path("criterion_mart", version))
+    _require_none(Q.reconcile_by_day(campaign_mart, staged), "date")
+    if cabinets_must_agree:
+        _require_none(Q.reconcile_by_cabinet(campaign_mart, staged), "cabinet_name")
+    store.commit("criterion_mart", version)
+    store.publish_view("criterion_mart", CRITERION_VIEW, M.criterion_view_columns())
+    return staged
+
+
+def _require_none(mismatches: DataFrame, key: str) -> None:
+    sample = mismatches.orderBy(F.col(key).asc_nulls_last()).limit(20).collect()
+    if sample:
+        raise Q.ReconciliationError(f"criterion mart does not reconcile with the campaign mart per {key}: {sample}")

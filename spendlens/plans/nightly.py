@@ -28,12 +28,8 @@ class NightlyReport:
     tables: dict = field(default_factory=dict)
 
 
-class MartMismatchError(RuntimeError):
-    """The two marts' totals differ for some cabinets."""
-
-
 def nightly_refresh(tables: Tables, store: TableStore, p: RunParams, fail_on_mismatch: bool = True) -> NightlyReport:
-    """Run the chain; by default it fails when the marts' totals differ for a cabinet."""
+    """Run the chain; by default it fails, before the criterion mart is published, when the marts' totals differ for a cabinet."""
     report = NightlyReport()
     ingest = ads_job.ingest_ads(
         tables.ad_reports, tables.ad_accounts, tables.campaigns, store, p.ad_window, p.run_ts,
@@ -50,11 +46,10 @@ def nightly_refresh(tables: Tables, store: TableStore, p: RunParams, fail_on_mis
         store.read("campaign_facts"), matched, tables.cabinets, store, p.run_ts
     )
     criterion_mart = marts_job.rebuild_criterion_mart(
-        campaign_mart, store.read("criterion_facts"), matched, store
+        campaign_mart, store.read("criterion_facts"), matched, store, cabinets_must_agree=fail_on_mismatch
     )
-    report.cabinet_mismatches = Q.reconcile_by_cabinet(campaign_mart, criterion_mart).count()
-    if report.cabinet_mismatches and fail_on_mismatch:
-        raise MartMismatchError(f"the marts' totals differ for {report.cabinet_mismatches} cabinets")
+    if not fail_on_mismatch:
+        report.cabinet_mismatches = Q.reconcile_by_cabinet(campaign_mart, criterion_mart).count()
     report.tables = {
         name: store.latest_version(name)
         for name in ("campaign_facts", "placement_facts", "criterion_facts", "campaigns", "lead_store",

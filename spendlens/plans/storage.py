@@ -65,18 +65,26 @@ class TableStore:
     def read_or(self, name: str, default: DataFrame) -> DataFrame:
         return self.read(name) if self.exists(name) else default
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write `df` as a new version of `name` and commit it; returns the version."""
+    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Write `df` as a new version of `name` that readers do not see before `commit`; returns the version."""
         version = f"{time.time_ns():020d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(name, version))
+        return version
+
+    def commit(self, name: str, version: str) -> None:
         record = self.spark.createDataFrame([(name, version, dt.datetime.now())], _COMMITS)
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
-        return version
 
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Write `df` as a new version of `name` and commit it; returns the version."""
+        version = self.stage(df, name, partition_by)
+        self.commit(name, version)
+        return version
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Expose a table under a stable name for SQL and BI clients of this session."""
-    df.createOrReplaceTempView(name)
+    def publish_view(self, name: str, view: str, columns: list[str]) -> None:
+        """Let all clients of the catalog read `columns` (SQL) of the table's latest version as `view`."""
+        path = self.table_path(name, self.latest_version(name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM parquet.`{path}`")

@@ -11,6 +11,7 @@ from spendlens.operators import marts as M
 from spendlens.operators import quality as Q
 from spendlens.params import DEFAULT_RUN
 from spendlens.plans import ads as ads_job
+from spendlens.plans import crm as crm_job
 from spendlens.plans import marts as marts_job
 from spendlens.plans.storage import TableStore
 from spendlens.sources.tables import Tables
@@ -42,9 +43,9 @@ def test_report_window_reaches_the_scan(spark, sf0001):
     assert "report_day" in _pushed(plan)
 
 
-def test_keyword_map_is_broadcast(spark, sf0001):
+def test_keywords_meet_leads_in_equi_joins(spark, sf0001):
     plan = _plan(queries.project_keyword_match(spark, sf0001))
-    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_ingestion_writes_complete_slices_then_fails(spark, sf0001, scratch):
@@ -84,3 +85,22 @@ def test_failed_reconciliation_keeps_the_published_mart(spark, sf0001, scratch):
         marts_job.rebuild_criterion_mart(cmart, facts, broken_matched, store)
     assert store.latest_version("criterion_mart") == version
     assert good.count() == M.build_criterion_mart(cmart, facts, matched).count()
+
+
+def test_other_sessions_read_the_published_view(spark, sf0001, scratch):
+    run = queries.NightlyRun(Tables(spark, sf0001), DEFAULT_RUN, stage=True)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    mart = marts_job.rebuild_criterion_mart(run.campaign_mart(), run.facts("criterion"), run.matched, store)
+    seen = spark.newSession().table(marts_job.CRITERION_VIEW)
+    expected = M.criterion_view(mart)
+    assert seen.dtypes == expected.dtypes and seen.count() > 0
+    assert sorted(map(repr, seen.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_crm_sync_logs_what_is_odd_in_its_batch(spark, sf0001, scratch, caplog):
+    t = Tables(spark, sf0001)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    with caplog.at_level("INFO", logger=crm_job.__name__):
+        crm_job.sync_leads(t.crm_leads, t.crm_contacts, t.lead_store, store, DEFAULT_RUN.crm_window, DEFAULT_RUN.run_ts)
+    for what in ("NULL values", "oversized IDs", "duplicates"):
+        assert f"crm_leads, {what}: " in caplog.text
