@@ -105,6 +105,12 @@ def _groups(keys: list[np.ndarray], same: int) -> tuple[np.ndarray, np.ndarray,
     return order, first, np.diff(np.append(first, len(order)))
 
 
+def _elsewhere(places: tuple[np.ndarray, ...], order: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Which places, in `order`, are not the first one of their group; equal rows have equal places."""
+    leader = np.repeat(order[first], size)
+    return np.logical_or.reduce([x[order] != x[leader] for x in places])
+
+
 def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(cuts, len(values)), pa.int32()), pa.array(values))
 
@@ -172,9 +178,8 @@ def _exchanged(hashed: DataFrame, n: int, later_only: bool) -> DataFrame:
         a, b = (asked.column(i).combine_chunks().flatten().to_numpy() for i in (1, 2))
         doc, version, start = (_summed(asked.column(i).combine_chunks()) for i in (3, 4, 5))
         if later_only:
-            order, first, _ = _groups([a, b, doc, version, start], 2)
-            found = np.ones(len(order), bool)
-            found[first] = False
+            order, first, size = _groups([a, b, doc, version, start], 2)
+            found = _elsewhere((doc, version, start), order, first, size)
         else:
             order, _, size = _groups([a], 1)
             found = np.repeat(size > 1, size)
@@ -233,13 +238,12 @@ def _windows(n: int, window: int):
             if not len(at):
                 continue
             a, b = run_hashes(flat.hash, window)[at], (run_hashes(flat.hash, window, seed=1)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            order, first, _ = _groups([a, b, *flat.places(at)], 2)
+            places = flat.places(at)
+            order, first, size = _groups([a, b, *places], 2)
             sent = np.sort(order[first])
             yield _by_bucket(n, a[sent], b[sent], flat.places(at[sent]))
-            later = np.ones(len(order), bool)
-            later[first] = False
-            if later.any():
-                yield _decided(n, flat.places(at[order[later]]))
+            if len(later := order[_elsewhere(places, order, first, size)]):
+                yield _decided(n, flat.places(at[later]))
 
     return hashed
 
@@ -248,7 +252,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> tuple[DataFrame,
     """(`docs` dealt by doc_id with `version`, the hash of the text; the starts of windows that stand earlier, by doc_id and version).
 
     Earlier means a smaller doc_id, or the same document and an earlier start.
-    Rows that repeat a doc_id with another text are told apart by `version`.
+    Rows that repeat a doc_id with another text are told apart by `version`, the
+    smaller one first; rows that repeat the text too stand at the same place.
     Rows without doc_id neither lose words nor make others lose any.
     """
     if window < PERIOD + 1:

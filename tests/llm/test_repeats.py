@@ -95,5 +95,14 @@ def test_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     counts = sorted((r.doc_id, r.n_words, r.n_removed) for r in repeats.repeat_summary(docs).collect())
     assert counts[-1] == (2, 25, 25)
-    assert len(counts) == 4
+    assert counts[:-1] in ([(1, 25, 0), (1, 25, 0), (1, 26, 25)], [(1, 25, 25), (1, 25, 25), (1, 26, 0)])  # one text keeps the passage
     assert repeats.repeat_summary(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_equal_rows_keep_the_first_place(spark, parts):
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(1, f"{passage} {passage}"), (1, f"{passage} {passage}"), (2, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in repeats.repeat_summary(docs).collect()) == [(1, 50, 25), (1, 50, 25), (2, 25, 25)]
+    assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == [(1, passage), (1, passage)]
