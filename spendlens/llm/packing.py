@@ -5,9 +5,12 @@ most as many lengths as a sequence has tokens. So Spark counts the pieces of
 each length, the driver solves the packing for these counts (a table whose size
 does not grow with the corpus), and Spark deals the pieces into the places.
 
-The solver is bin completion: around the largest remaining piece it enumerates
-fillings of the rest of the sequence by branch and bound, starting from the
-best-fit filling. A filling found is used as often as the counts allow.
+The solver is bin completion: around the largest remaining piece it looks for
+fillings of the rest of the sequence, and uses one as often as the counts allow.
+The first plan takes the fullest sequence each time. Unless that plan meets the
+lower bound, a search branches over the other fillings that no better one
+replaces, and over how often each is used, and keeps the plan with the fewest
+sequences.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from spendlens.llm.tokens import word_encoder, text_slices
 
 #: Steps of the search for one filling; the best one found so far is taken when they are used up.
 SEARCH_STEPS = 3_000
+#: Steps of the search for a better plan; the best plan found so far is taken when they are used up.
+PLAN_STEPS = 50_000
 
 PIECES = "part int, doc_id long, piece int, start long, length long, ids_crc32 long, place long"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
@@ -73,23 +78,143 @@ def complete_bin(counts: Counter[int], lengths: list[int], room: int) -> list[in
     return best
 
 
+def _dominated(filling: list[int], others: int, unused: int) -> bool:
+    """Whether one of the `others` (a bit for each length) can take the place of smaller pieces of `filling`."""
+    one = several = 0  # sums of one piece, and of more pieces
+    for length in filling:
+        several |= (several | one) << length
+        one |= 1 << length
+    reach = several
+    for _ in range(unused):
+        one <<= 1
+        reach = reach << 1 | several
+        if (one | reach) & others:
+            return True
+    return bool(several & others)
+
+
+def fillings(counts: Counter[int], lengths: list[int], room: int) -> Iterator[list[int] | None]:
+    """All fillings of `room` with `lengths` (descending) that are full and not dominated, those with larger pieces first.
+
+    None stands for a step that gave no filling, so that the caller can stop.
+    """
+    present = sum(1 << n for n in lengths)
+    stack: list[tuple[int, int, list[int]]] = [(0, room, [])]
+    while stack:
+        at, left, chosen = stack.pop()
+        while at < len(lengths) and lengths[at] > left:
+            at += 1
+        if at == len(lengths):
+            others = present - sum(1 << length for length, n in Counter(chosen).items() if n == counts[length])
+            full = not others & ((2 << left) - 1)
+            yield chosen if full and not _dominated(chosen, others, left) else None
+            continue
+        length = lengths[at]
+        stack += [(at + 1, left - length * use, chosen + [length] * use) for use in range(min(counts[length], left // length) + 1)]
+        yield None
+
+
+def least_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan can go below."""
+    n = np.zeros(capacity + 1, np.int64)
+    n[list(counts)] = list(counts.values())
+    pieces, tokens = np.cumsum(n), np.cumsum(n * np.arange(capacity + 1))
+    half, small = capacity // 2, np.arange(1, capacity // 2 + 2)  # pieces below `small` are left out
+    large = pieces[-1] - pieces[half]
+    alone = capacity - small  # larger pieces than this have no room for one of `small`
+    beside = (pieces[alone] - pieces[half]) * capacity - (tokens[alone] - tokens[half])
+    over = np.maximum(0, tokens[half] - tokens[small - 1] - beside)
+    return int(max(-(-tokens[-1] // capacity), large + (-(-over // capacity)).max()))
+
+
+def _fullest(left: Counter[int], capacity: int) -> tuple[int, Counter[int]]:
+    """The fullest sequence found around the largest piece, and how often `left` allows it."""
+    largest = max(left)
+    left[largest] -= 1
+    lengths = sorted((n for n in left if left[n] and n <= capacity - largest), reverse=True)
+    filling = Counter([largest, *complete_bin(left, lengths, capacity - largest)])
+    left[largest] += 1
+    return min(left[length] // n for length, n in filling.items()), filling
+
+
+def _branches(left: Counter[int], capacity: int) -> Iterator[tuple[int, Counter[int]] | None]:
+    """Sequences around the largest piece, each as often as possible at first, then less often; None as in `fillings`."""
+    largest = max(left)
+    others = left - Counter([largest])
+    lengths = sorted((n for n in others if n <= capacity - largest), reverse=True)
+    found = []
+    for chosen in fillings(others, lengths, capacity - largest):
+        if chosen is None:
+            yield None
+            continue
+        filling = Counter([largest, *chosen])
+        found.append((min(left[length] // n for length, n in filling.items()), filling))
+        yield found[-1]
+    for fewer in range(1, max(times for times, _ in found)):
+        yield from ((times - fewer, filling) for times, filling in found if times > fewer)
+
+
+def _without(left: Counter[int], times: int, filling: Counter[int]) -> Counter[int]:
+    return left - Counter({length: n * times for length, n in filling.items()})
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, Counter[int]]]:
-    """(how often, lengths in it) for the sequences that hold all pieces counted by length."""
-    left = Counter({length: n for length, n in counts.items() if n})
-    plan = []
-    while left:
-        largest = max(left)
-        left[largest] -= 1
-        lengths = sorted((n for n in left if left[n] and n <= capacity - largest), reverse=True)
-        filling = Counter([largest, *complete_bin(left, lengths, capacity - largest)])
-        left[largest] += 1
-        times = min(left[length] // n for length, n in filling.items())
-        for length, n in filling.items():
-            left[length] -= n * times
-            if not left[length]:
-                del left[length]
-        plan.append((times, filling))
-    return plan
+    """(how often, lengths in it) for the sequences that hold all pieces counted by length.
+
+    The search allows one departure from the fullest sequences, then two, and so
+    on, so that early choices are reconsidered as soon as late ones.
+    """
+    pieces = Counter({length: n for length, n in counts.items() if n})
+    if not pieces:
+        return []
+
+    def completed(left: Counter[int]) -> list[tuple[int, Counter[int]]]:
+        plan, left = [], left.copy()
+        while left:
+            times, filling = _fullest(left, capacity)
+            plan.append((times, filling))
+            for length, n in filling.items():
+                left[length] -= n * times
+                if not left[length]:
+                    del left[length]
+        return plan
+
+    best = completed(pieces)
+    fewest, least, steps = sum(times for times, _ in best), least_sequences(pieces, capacity), 0
+    departures, unfinished = 0, True
+    while unfinished and fewest > least and steps < PLAN_STEPS:
+        departures, unfinished = departures + 1, False
+        path: list[tuple[int, Counter[int]]] = []
+        open_nodes = [(pieces, departures, 0, None, _branches(pieces, capacity))]
+        while open_nodes and fewest > least and steps < PLAN_STEPS:
+            left, allowed, used, usual, branches = open_nodes[-1]
+            del path[len(open_nodes) - 1 :]
+            if usual is None:  # the fullest sequence comes first and is no departure
+                branch = usual = _fullest(left, capacity)
+                open_nodes[-1] = (left, allowed, used, usual, branches)
+                rest_allowed = allowed
+            else:
+                branch = next(branches, ())
+                steps += 1
+                if branch == ():
+                    open_nodes.pop()
+                if not branch or branch == usual:
+                    continue
+                rest_allowed = allowed - 1
+            times, filling = branch
+            rest, now = _without(left, times, filling), used + times
+            path.append(branch)
+            if now + (least_sequences(rest, capacity) if rest else 0) >= fewest:
+                continue
+            if rest and rest_allowed:
+                open_nodes.append((rest, rest_allowed, now, None, _branches(rest, capacity)))
+                continue
+            unfinished |= bool(rest)
+            tail = completed(rest)
+            steps += len(tail)
+            if (total := now + sum(n for n, _ in tail)) < fewest:
+                best, fewest = [*path, *tail], total
+    return best
 
 
 def _places(plan: list[tuple[int, Counter[int]]]) -> dict[int, np.ndarray]:

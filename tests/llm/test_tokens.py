@@ -118,3 +118,40 @@ def test_the_search_beats_best_fit():
     left = Counter({50: 1, 30: 2, 25: 1, 20: 1})
     assert sum(packing.complete_bin(left, sorted(left, reverse=True), 60)) == 60
     assert sum(packing.complete_bin(Counter({6: 1, 5: 2}), [6, 5], 10)) == 10
+
+
+@pytest.mark.parametrize("copies", [1, 2, 1000])
+def test_a_fuller_sequence_is_given_up_for_fewer_sequences(copies):
+    counts = Counter({length: n * copies for length, n in {1249: 1, 840: 1, 819: 3, 778: 1, 410: 1, 389: 1}.items()})
+    plan = packing.plan_sequences(counts, 2048)
+    assert sum(times for times, _ in plan) == 3 * copies
+    assert sum((Counter({length: n * times for length, n in filling.items()}) for times, filling in plan), Counter()) == counts
+
+
+def fewest_sequences(pieces, capacity):
+    """By trying every sequence for every piece."""
+    best = len(pieces)
+
+    def place(at, sequences):
+        nonlocal best
+        if len(sequences) >= best:
+            return
+        if at == len(pieces):
+            best = len(sequences)
+            return
+        for i, used in enumerate(sequences):
+            if used + pieces[at] <= capacity and used not in sequences[:i]:
+                place(at + 1, [*sequences[:i], used + pieces[at], *sequences[i + 1 :]])
+        place(at + 1, [*sequences, pieces[at]])
+
+    place(0, [])
+    return best
+
+
+def test_small_plans_are_the_best_possible():
+    rng = random.Random(7)
+    for _ in range(300):
+        pieces = sorted((rng.randint(3, 24) for _ in range(rng.randint(1, 10))), reverse=True)
+        best = fewest_sequences(pieces, 30)
+        assert packing.least_sequences(Counter(pieces), 30) <= best
+        assert sum(times for times, _ in packing.plan_sequences(Counter(pieces), 30)) == best, pieces
