@@ -3,8 +3,8 @@
 The model file is a protocol buffer. From it the same tokenizer is rebuilt:
 normaliser, marker for spaces, scores or merges, and bytes for what the
 vocabulary lacks. Every distinct word is also encoded with the SentencePiece
-library the first time a task meets it; where the two differ its ids are taken,
-and the difference is counted.
+library the first time a task meets it, to verify the ids; only where the two
+differ that library's ids replace them, and the difference is counted.
 """
 
 from __future__ import annotations
@@ -145,9 +145,14 @@ class PieceEncoder:
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of words, each given without the space that the normaliser puts first."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        corrected = self.corrections(words, found)
+        self.differing += len(corrected)
+        return [np.array(corrected.get(i, ids), "<u4").tobytes() for i, ids in enumerate(found)]
+
+    def corrections(self, words: list[str], found: list[list[int]]) -> dict[int, list[int]]:
+        """By position, the SentencePiece library's ids of the words for which they are not those `found`."""
         expected = self.reference.encode(words, num_threads=self.threads)
-        self.differing += sum(a != b for a, b in zip(found, expected, strict=True))
-        return [np.array(x, "<u4").tobytes() for x in expected]
+        return {i: b for i, (a, b) in enumerate(zip(found, expected, strict=True)) if a != b}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         if not self.model.words_apart:

@@ -73,6 +73,15 @@ def test_pieces_equal_the_reference_and_decode_back(spark):
     assert pieces.encode_pieces(docs.limit(0), MODEL).count() == 0
 
 
+def test_ids_come_from_the_rebuilt_tokenizer(monkeypatch):
+    texts = ["the house by the water", "straße, morning", "thought 12 times"]
+    with open(MODEL, "rb") as file:
+        encoder = pieces.PieceEncoder(file.read())
+    monkeypatch.setattr(encoder, "corrections", lambda words, found: {})
+    expected = SentencePieceProcessor(model_file=MODEL).encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.ids(texts)] == expected
+
+
 def test_a_unigram_model_is_rebuilt():
     model = pieces.PieceModel(
         [("<unk>", 0.0, pieces.UNKNOWN), ("▁a", -1.0, 1), ("b", -2.0, 1), ("▁ab", -2.5, 1), ("▁", -5.0, 1)], kind=pieces.UNIGRAM
