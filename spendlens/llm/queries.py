@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import languages, neighbours, packing, pieces, pii, repeats, simhash, token_shards, vector_links
+from spendlens.llm import contamination, languages, neighbours, packing, pieces, pii, repeats, resampling, simhash, token_shards, vector_links, whitening
 from spendlens.llm import toxicity as toxicity_chain
 from spendlens.session import scratch_root
 
@@ -82,3 +82,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Places for all documents in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer(), end_id=0, capacity=2048)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each document that stand in a 10-word passage of the benchmark, and the items they come from."""
+    return contamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of all embeddings."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=16)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn by their likeness to the benchmark's texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=25, least_words=20, seed=7)
