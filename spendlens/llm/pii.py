@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -86,7 +88,7 @@ def base_spans(text: str) -> list[Span]:
     """All spans of the base kinds, by kind, then start."""
     spans = [Span("email", *x, 1.0, True) for x in _emails(text)] if "@" in text else []
     for found in IP.finditer(text):
-        if all(len(x.lstrip("0")) < 4 and int(x) <= 255 for x in found[0].split(".")):
+        if all(len(x.lstrip("0")) < 4 and int(x[-3:]) <= 255 for x in found[0].split(".")):
             spans.append(Span("ip", *found.span(), 1.0, True))
     for found in CARD.finditer(text):
         if len(found[0]) >= 13 and 13 <= len(number := _digits(found[0])) <= 19 and luhn(number):
@@ -98,16 +100,22 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
+def _taken(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """The starts of `spans` in order, and for each the furthest end up to it."""
+    order = sorted((x.start, x.end) for x in spans)
+    return [start for start, _ in order], list(accumulate((end for _, end in order), max))
+
+
 def find_spans(text: str) -> list[Span]:
     """Base spans and accepted proposals that overlap none of them, by kind, then start. An empty text has none."""
     spans = base_spans(text)
-    taken = [(x.start, x.end) for x in spans]
     for kind, pattern, score, words in PROPOSALS:
         if kind == "phone" and "+" not in text:
             continue
+        starts, ends = _taken(spans)  # matches of one pattern don't overlap each other
         for found in pattern.finditer(text):
             start, end = found.span()
-            if any(start < b and a < end for a, b in taken):
+            if (before := bisect_left(starts, end)) and ends[before - 1] > start:
                 continue
             own = score
             if kind == "card" and luhn(_digits(found[0])) or kind == "iban" and mod97(found[0].replace(" ", "")):
@@ -118,7 +126,6 @@ def find_spans(text: str) -> list[Span]:
                 own += CONTEXT_SCORE
             if own >= ACCEPT:
                 spans.append(Span(kind, start, end, round(own, 2), False))
-                taken.append((start, end))
     return sorted(spans, key=lambda x: (KINDS.index(x.kind), x.start))
 
 

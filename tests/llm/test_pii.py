@@ -55,6 +55,15 @@ def test_long_runs_take_linear_time():
         pii.find_spans(text)
 
 
+def test_addresses_with_very_many_zeros():
+    assert [x[:3] for x in pii.find_spans("0" * 5_000 + ".1.1.1 0.0.0.0256")] == [("ip", 0, 5_006)]
+
+
+def test_many_matches_take_linear_time():
+    lines = "card 4111111111111111 and 4111111111111111\n" * 40_000  # made-up numbers
+    assert len(pii.find_spans(lines)) == 80_000
+
+
 def test_tables(spark):
     rows = [(1, "mail x.y@example.com", "k"), (2, None, None), (3, "", "e"), (3, "10.0.0.1 é 10.0.0.2", "r"), (None, "plain", "n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
