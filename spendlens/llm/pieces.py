@@ -131,7 +131,7 @@ def build_tokenizer(model: PieceModel):
 
 
 class PieceEncoder:
-    """Ids of texts as little-endian uint32 bytes, and how many distinct words the two libraries encode differently."""
+    """Ids of texts as little-endian uint32 bytes; `differing` has the words that the two libraries encode differently."""
 
     def __init__(self, data: bytes, threads: int = 1):
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
@@ -140,13 +140,13 @@ class PieceEncoder:
         self.model, self.threads = PieceModel.parse(data), threads
         self.tokenizer, self.reference = build_tokenizer(self.model), SentencePieceProcessor(model_proto=data)
         self.cache: dict[str, bytes] = {}
-        self.differing = 0
+        self.differing: set[str] = set()
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Ids of words, each given without the space that the normaliser puts first."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         corrected = self.corrections(words, found)
-        self.differing += len(corrected)
+        self.differing.update(words[i] for i in corrected)
         return [np.array(corrected.get(i, ids), "<u4").tobytes() for i, ids in enumerate(found)]
 
     def corrections(self, words: list[str], found: list[list[int]]) -> dict[int, list[int]]:
@@ -166,6 +166,12 @@ class PieceEncoder:
         known.update(fresh)
         return [b"".join(map(known.__getitem__, words)) for words in parts]
 
+    def differences(self, text: str) -> int:
+        """How many distinct words of an encoded text the two libraries encode differently."""
+        if not self.differing:
+            return 0
+        return len(self.differing.intersection(x[1:] for x in WORDS.findall(f" {text}")) if self.model.words_apart else self.differing & {text})
+
     def decode(self, ids: list[bytes]) -> list[str]:
         return self.tokenizer.decode_batch([np.frombuffer(x, "<u4").tolist() for x in ids], skip_special_tokens=False)
 
@@ -175,9 +181,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     Columns: doc_id, n_pieces, ids_crc32 (of the ids as little-endian uint32),
     restored (whether decoding gives the text back; a marker character in the
-    text comes back as a space) and n_differing, the words on which the two
-    libraries differ, met first in the row's part of the table. A null text counts
-    as empty and has no pieces.
+    text comes back as a space) and n_differing, the distinct words of the text on
+    which the two libraries differ. A null text counts as empty and has no pieces.
     """
     docs.sparkSession.sparkContext.addFile(model_path)
     name = os.path.basename(model_path)
@@ -186,7 +191,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         with open(SparkFiles.get(name), "rb") as file:
             encoder = PieceEncoder(file.read(), threads=TaskContext.get().cpus())
         for batch in text_slices(batches):
-            texts, before = [x or "" for x in batch.column(1).to_pylist()], encoder.differing
+            texts = [x or "" for x in batch.column(1).to_pylist()]
             ids = encoder.ids(texts)
             restored = [a == b.replace(MARK, " ") for a, b in zip(encoder.decode(ids), texts, strict=True)]
             columns = {
@@ -194,7 +199,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
                 "n_pieces": pa.array([len(x) // 4 for x in ids], pa.int64()),
                 "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64()),
                 "restored": pa.array(restored, pa.bool_()),
-                "n_differing": pa.array([encoder.differing - before] * len(ids), pa.int64()),
+                "n_differing": pa.array(map(encoder.differences, texts), pa.int64()),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 

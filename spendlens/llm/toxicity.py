@@ -8,6 +8,7 @@ documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -75,9 +76,13 @@ def _telling_stems(split: DataFrame, labels: list[str]) -> list[str]:
     return [row.stem for row in best.limit(VOCABULARY).collect()]
 
 
+def _complete(categories: Iterable[str]) -> str:
+    return " and ".join(f"{x} in (0, 1)" for x in categories)
+
+
 def train(labelled: DataFrame, categories: list[str]) -> Chain:
     """A chain over `categories`, columns of `labelled` (doc_id, text, ...) that hold 0 or 1; rows with a null are left out."""
-    known = labelled.where(" and ".join(f"{x} in (0, 1)" for x in categories))
+    known = labelled.where(_complete(categories))
     split = staged(known.select("doc_id", _stems("text").alias("stems"), *(F.col(x).cast("double").alias(f"is_{x}") for x in categories)), "labelled")
     known_stems = _telling_stems(split, [f"is_{x}" for x in categories])
     counts = CountVectorizerModel.from_vocabulary(known_stems or ["-"], inputCol="stems", outputCol="words").setBinary(True)
@@ -116,11 +121,11 @@ def classify(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = (
 
     `labels` has doc_id and the categories as 0 or 1. Up to TRAINING_DOCS of its
     rows train the chain. Null and empty texts have no words, which gives them the
-    categories' base rates. Without labels of both values all is null.
+    categories' base rates. Without labels of both values among `docs` all is null.
     """
     sample = bounded_sample(labels.where(f"doc_id is not null and {categories[-1]} is not null"), TRAINING_DOCS)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", *categories)), "doc_id")
-    if labels.agg(F.count_distinct(categories[-1])).first()[0] < 2:
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", *categories)), "doc_id").where(_complete(categories))
+    if labelled.agg(F.count_distinct(categories[-1])).first()[0] < 2:
         return docs.select("doc_id", *(F.lit(None).cast("double").alias(x) for x in categories), F.lit(None).cast("boolean").alias(f"is_{categories[-1]}"))
     chain = train(labelled, list(categories))
     return chain.score(docs).withColumn(f"is_{categories[-1]}", F.col(categories[-1]) >= chain.threshold)

@@ -37,6 +37,32 @@ def test_languages_of_held_out_texts(spark):
     assert empty.count() == 0 and empty.columns.count("language") == 1
 
 
+def test_texts_in_other_languages_are_refused(spark):
+    rng = random.Random(4)
+    known = [(i, " ".join(rng.choices(WORDS[x], k=rng.randint(3, 60))), x if i < 600 else None) for i, x in enumerate(rng.choices(list(WORDS), k=1_000))]
+    others = [
+        "Мы живём в большом городе и каждый день ездим на работу на метро.",
+        "私たちは大きな都市に住んでいて、毎日地下鉄で仕事に行きます。",
+        "Wij wonen in een grote stad en gaan elke dag met de metro naar ons werk omdat de files erg lang zijn.",
+        "xqzv kjwp bvnm qwrt zxcv plmk jhgf wqxz vbkj mnpq rtzx",
+    ]
+    rows = known + [(2_000 + i, text, None) for i, text in enumerate(others)] + [(3_000, "over there " * 20_000, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, declared string")
+    found = {r.doc_id: r.accepted for r in languages.identify(docs, F.col("text"), F.col("declared"), F.lit(None).cast("string")).collect()}
+    assert not any(found[2_000 + i] for i in range(len(others)))
+    assert np.mean([found[i] for i in range(600, 1_000)]) >= 0.99
+
+
+def test_toxicity_without_usable_labels(spark):
+    docs = spark.createDataFrame([(i, f"some text {i % 2}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3 % 2, i % 2) for i in range(20)], "doc_id long, quality int, toxic int")
+    assert toxicity.classify(docs.limit(0), labels).count() == 0
+    for unusable in (labels.withColumn("doc_id", F.col("doc_id") + 100), labels.withColumn("quality", F.lit(None).cast("int")), labels.withColumn("toxic", F.lit(1))):
+        assert {(r.quality, r.toxic, r.is_toxic) for r in toxicity.classify(docs, unusable).collect()} == {(None, None, None)}
+    same = toxicity.classify(docs, labels.withColumn("quality", F.lit(0))).collect()
+    assert len(same) == 20 and all(0 <= r.toxic <= 1 for r in same)
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     docs, labels = [], []
