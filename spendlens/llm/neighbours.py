@@ -39,7 +39,7 @@ def _best(scores: np.ndarray, n: int) -> np.ndarray:
 
 def _listed(shard: int, near: np.ndarray) -> pa.Table:
     lists = pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))
-    return pa.table({"shard": pa.array([shard] * len(near), pa.int32()), "at": pa.array(np.arange(len(near), dtype=np.int32)), "near": lists})
+    return pa.table({"shard": pa.array([shard] * len(near), pa.int64()), "at": pa.array(np.arange(len(near), dtype=np.int32)), "near": lists})
 
 
 def _started(table: pa.Table) -> pa.Table:
@@ -73,7 +73,7 @@ def _improved(met: pa.Table, table: pa.Table) -> pa.Table:
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """(shard, at, near): for each of `nodes` (shard, at, vector) the places of near vectors in its shard."""
-    schema = "shard int, at int, near array<int>"
+    schema = "shard long, at int, near array<int>"
     graph = staged(nodes.groupBy("shard").applyInArrow(_started, schema), "graph")
     for _ in range(ROUNDS):
         forward = graph.select("shard", "at", F.explode("near").alias("other"))
@@ -129,8 +129,8 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both have vec_id and embedding. Returns query_id, rank (from 1), vec_id and
     score, the inner product in double precision; equal scores go by vec_id.
     Null and zero vectors and those with null, infinite or NaN components take no
-    part, and all others must have the same length. Equal vectors are one node
-    of the graph; its k + 1 smallest ids are all that a query can need.
+    part. A query is compared with vectors of its own length. Equal vectors are
+    one node of the graph; its k + 1 smallest ids are all that a query can need.
     """
     rows = table.where(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector")).distinct()
     nth = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -138,7 +138,8 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     copies = few.groupBy("vector").agg(F.min("vec_id").alias("node"), F.collect_list("vec_id").alias("ids"))
     distinct = staged(copies, "vectors")
     shards = max(1, math.ceil(distinct.count() / SHARD_SIZE))
-    shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")
+    first = F.size("vector").cast("long") * shards  # each length has shards of its own
+    shard = (first + F.pmod(F.xxhash64("node"), F.lit(shards))).alias("shard")
     place = F.row_number().over(Window.partitionBy("shard").orderBy("node")) - 1
     nodes = staged(distinct.select(shard, "node", "vector").withColumn("at", place), "nodes")
     graph = neighbour_graph(nodes.select("shard", "at", "vector"))
@@ -147,8 +148,8 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     index = nodes.join(graph, ["shard", "at"]).groupBy("shard").agg(F.array_sort(F.collect_list(member)).alias("members"))
     asked = queries.where(usable("embedding") & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")).distinct()
     blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-    block = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
-    tasks = block.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, "shard")
+    block = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), first.alias("first")).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
+    tasks = block.withColumn("shard", F.explode(F.sequence("first", F.col("first") + shards - 1))).join(index, "shard")
     found = tasks.select("asked", "members").repartition(shards * blocks).mapInArrow(_searched(k + 1), "query_id long, node long, score double")
 
     each = found.join(distinct.select("node", "ids"), "node").select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from spendlens.llm.components import components
 from spendlens.llm.staging import staged
@@ -26,7 +27,7 @@ from spendlens.llm.staging import staged
 TABLES, ROUNDINGS, WIDTH, SEED = 16, 10, 2.0, 7
 PART_SIZE = 1_000
 
-FOUND = "id long, links long, least long"
+FOUND = "node long, links long, least long"
 
 
 def usable(vector: str) -> Column:
@@ -49,14 +50,16 @@ def buckets(vectors: np.ndarray) -> np.ndarray:
     return (cells * odd).sum(axis=2)
 
 
-def _hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = _rows(batch.column(1))
-        keys = [buckets((x / np.linalg.norm(x))[None])[0] for x in vectors] if len({len(x) for x in vectors}) > 1 else None
-        if keys is None:
-            stacked = np.array(vectors)
-            keys = buckets(stacked / np.linalg.norm(stacked, axis=1, keepdims=True)) if vectors else []
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tolist() for x in keys], pa.list_(pa.int64()))], names=["id", "keys"])
+@F.arrow_udf(ArrayType(LongType()))
+def bucket_keys(column: pa.Array) -> pa.Array:
+    """The buckets of each vector, which are not comparable between vectors of different lengths."""
+    vectors, keys = _rows(column), np.zeros((len(column), TABLES), np.int64)
+    sizes = np.array([len(x) for x in vectors])
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        same = np.array([vectors[i] for i in at])
+        keys[at] = buckets(same / np.linalg.norm(same, axis=1, keepdims=True))
+    return pa.array(list(keys), pa.list_(pa.int64()))
 
 
 def _compare(threshold: float):
@@ -64,7 +67,7 @@ def _compare(threshold: float):
         for batch in batches:
             for table, low, high, items in zip(*batch.columns, strict=True):
                 table, same, items = table.as_py(), low == high, items.values
-                ids, copies, own = (items.field(x).to_numpy() for x in ("id", "copies", "own"))
+                ids, copies, own = (items.field(x).to_numpy() for x in ("node", "copies", "own"))
                 keys = np.array([x.values.to_numpy() for x in items.field("keys")])
                 vectors = np.array(_rows(items.field("vector")))
                 unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -83,7 +86,7 @@ def _compare(threshold: float):
                 while before is None or (least != before).any():
                     before = least
                     least = np.minimum(least, np.where(linked, least[None], np.iinfo(np.int64).max).min(axis=1))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(new @ copies), pa.array(least)], names=["id", "links", "least"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(new @ copies), pa.array(least)], names=["node", "links", "least"])
 
     return compared
 
@@ -95,26 +98,27 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.98) -> DataFra
     vec_id, n_links (other rows linked directly), component_id (the smallest
     vec_id reachable over links) and kept (whether it is that vector). Rows
     without label or usable vector link with nothing; vectors of different
-    lengths do not either.
+    lengths do not either. Rows that repeat a vec_id are vectors of their own.
     """
     rows = table.select(F.col("vec_id").cast("long"), F.when(usable("embedding") & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.col("embedding")).alias("vector"), "label")
     usable_rows = rows.where("vector is not null")
-    classes = staged(usable_rows.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
+    classes = usable_rows.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    classes = staged(classes.select("*", F.monotonically_increasing_id().alias("node"), bucket_keys("vector").alias("keys")), "vectors")
 
-    keys = classes.select("id", "vector").mapInArrow(_hashed, "id long, keys array<bigint>")
-    placed = classes.join(keys, "id").select("label", F.size("vector").alias("size"), F.posexplode("keys").alias("table", "key"), "id", "copies", "vector", "keys")
+    placed = classes.select("label", F.size("vector").alias("size"), F.posexplode("keys").alias("table", "key"), "node", "copies", "vector", "keys")
     bucket = ["table", "label", "size", "key"]
     counts = placed.groupBy(*bucket).agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"), F.count("*").alias("n")).where("n > 1")
-    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
     pairs = placed.join(counts, bucket).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     parts = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    groups = pairs.groupBy(*bucket, *parts).agg(F.collect_list(F.struct("id", "copies", "own", "keys", "vector")).alias("items"))
+    groups = pairs.groupBy(*bucket, *parts).agg(F.collect_list(F.struct("node", "copies", "own", "keys", "vector")).alias("items"))
     found = staged(groups.select("table", "low", "high", "items").mapInArrow(_compare(threshold), FOUND), "vector-links")
 
-    groups = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = classes.join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
-    known = known.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    groups = components(found.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    smallest = classes.join(groups, "node").groupBy("component").agg(F.min("id").alias("component_id"))
+    known = classes.join(links, "node", "left").join(groups.join(smallest, "component"), "node", "left")
+    known = known.select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
     linked = usable_rows.join(known, ["label", "vector"]).select("vec_id", "n_links", "component_id")
     alone = rows.where("vector is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -119,3 +119,17 @@ def test_nearest_vectors_find_nearly_all(spark):
     few = table.where("vec_id in (0, 2, 2001)")
     assert [(r.query_id, r.vec_id) for r in neighbours.nearest(few, few, k=5).orderBy("query_id").collect()] == [(0, 2), (2, 0)]
     assert neighbours.nearest(table.limit(0), table.limit(0), k=5).count() == 0
+
+
+def test_vectors_that_repeat_an_id_are_linked_each_for_itself(spark):
+    a, b, c = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 1.0, 0.0]
+    rows = [(7, a, 1), (7, b, 1), (9, a, 1), (8, c, 1)]
+    found = vector_links.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect())) == [(7, 2, 7, True), (7, 2, 7, True), (8, 0, 8, True), (9, 2, 7, False)]
+    assert vector_links.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_nearest_vectors_have_the_length_of_the_query(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 1.0, 1.0]), (4, [3.0, 0.0, 0.0]), (5, [9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, neighbours.nearest(table, table, k=3).collect())) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0), (3, 1, 4, 3.0), (4, 1, 3, 3.0)]
