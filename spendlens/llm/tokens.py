@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding of whole texts, with each distinct word encoded once per worker process.
+"""Byte-level BPE encoding of whole texts, with each distinct word encoded once per worker process and stage.
 
 A byte-level BPE tokenizer first cuts a text into words, and no token crosses a
 cut. So a text's ids are its words' ids joined, and a word seen before needs
@@ -14,10 +14,10 @@ import re
 import sys
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 #: Unicode's White_Space characters, which is what the tokenizer's own pattern splits on.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -74,10 +74,23 @@ def _packed(ids: list[int]) -> bytes:
     return packed.tobytes()
 
 
-@cache
+#: The encoder that this worker process has, by the stage it was made for.
+_encoders: dict[int, WordEncoder] = {}
+
+
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder for a tokenizer file, made once in a worker process, so that its tasks share the words seen."""
-    return WordEncoder(path)
+    """The encoder for a tokenizer file, made once in a worker process for each stage, so that its tasks share the words seen."""
+    stage = TaskContext.get().stageId()
+    if stage not in _encoders:
+        _encoders[stage] = WordEncoder(path)
+    return _encoders[stage]
+
+
+def _forget_earlier_stages() -> None:
+    """Give back the memory of encoders that no task will ask for again; worker processes outlive their stages."""
+    task = TaskContext.get()
+    for stage in [x for x in _encoders if not task or x != task.stageId()]:
+        del _encoders[stage]
 
 
 class _Both(dict):
@@ -95,6 +108,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: i
     """The same rows in slices of about `size` bytes of text, one row at least."""
     import pyarrow.compute as pc
 
+    _forget_earlier_stages()
     for batch in batches:
         if not batch.num_rows:
             continue
