@@ -24,15 +24,21 @@ WINDOW = 10
 #: A proximity match has this many of a window's rarest words (all, if it has fewer) at most NEAR words from the rarest.
 RARE_WORDS, NEAR = 3, 20
 #: Words are runs of ASCII letters, digits and any characters beyond ASCII.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 DOCUMENT = ["doc_id", "version"]
+#: Slots that documents are hashed into, to tell which may have matches.
+SLOTS = 1 << 20
 
 
-def _split(text: str) -> Column:
-    """An empty string, the words with A-Z in lower case, and an empty string."""
-    lower = F.translate(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), ascii_uppercase, ascii_lowercase)
-    return F.split(lower, BETWEEN_WORDS)
+def _lower(text: str) -> Column:
+    """`text` with A-Z in lower case, and no other letters."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def _split(text: Column) -> Column:
+    """An empty string, the words, and an empty string."""
+    return F.split(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), BETWEEN_WORDS)
 
 
 def benchmark_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -40,7 +46,7 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
 
     An item with fewer words is one run; one without words has none.
     """
-    words = items.select(F.col("item_id").cast("string"), _split("text").alias("all")).select("item_id", F.slice("all", 2, F.size("all") - 2).alias("all"))
+    words = items.select(F.col("item_id").cast("string"), _split(_lower("text")).alias("all")).select("item_id", F.slice("all", 2, F.size("all") - 2).alias("all"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
     runs = words.where("size(all) > 0").select("item_id", F.explode(F.transform(starts, lambda i: F.slice("all", i, window))).alias("words"))
     return runs.groupBy("words").agg(F.collect_set("item_id").alias("items"))
@@ -52,9 +58,11 @@ def word_places(docs: DataFrame, words: DataFrame) -> DataFrame:
     Each row of `docs` also has a place for the empty word: the one behind its
     last word. `version` tells texts with the same doc_id apart.
     """
-    known = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.posexplode(_split("text")).alias("place", "word"))
+    found = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.posexplode(_split(F.col("text"))).alias("place", "found"))
     last = words.sparkSession.range(1).select(F.lit("").alias("word"))
-    return known.where("place > 0").join(words.union(last), "word")
+    # Spark's own lower case is quick but changes more letters, so it only proposes pairs.
+    same = (F.lower("found") == F.lower("word")) & ((F.col("found") == F.col("word")) | (_lower("found") == F.col("word")))
+    return found.where("place > 0").join(words.union(last), same).select(*DOCUMENT, "word", "place")
 
 
 def _matched(left: DataFrame, right: DataFrame, keys: list[str], how: str, *more: Column) -> DataFrame:
@@ -76,19 +84,32 @@ def _by_rarity(windows: DataFrame, places: DataFrame) -> DataFrame:
     return found.select("words", F.col("rare.word").alias("rare"), F.col("rare")[0]["at"].alias("at"))
 
 
+def _where_near(places: DataFrame, near: DataFrame) -> DataFrame:
+    """`places` without most of the documents that have no `near` matches.
+
+    The slots of the others are sent to all tasks, SLOTS numbers at most, so that
+    long lists are filtered where they lie.
+    """
+    slot = F.pmod(F.xxhash64(*DOCUMENT), F.lit(SLOTS)).cast("int").alias("slot")
+    return places.withColumn("slot", slot).join(F.broadcast(near.select(slot).distinct()), "slot", "left_semi").drop("slot")
+
+
 def near_matches(windows: DataFrame, places: DataFrame) -> DataFrame:
-    """(doc_id, version, rare, place): where the rarest words of `windows` (rare) stand close together; `place` is that of the first."""
+    """(doc_id, version, rare, place): where the rarest words of `windows` (rare) stand close together; `place` is that of the first.
+
+    Each word leaves fewer documents, whose places alone are taken from the next word's list.
+    """
     wanted = windows.select("rare").distinct()
-    near = places.join(wanted.withColumn("word", F.col("rare")[0]), "word").select(*DOCUMENT, "rare", "place")
+    near = staged(places.join(wanted.withColumn("word", F.col("rare")[0]), "word").select(*DOCUMENT, "rare", "place"), "near-matches")
+    block = F.floor(F.col("place") / NEAR)
     for i in range(1, RARE_WORDS):
-        word = F.get("rare", F.lit(i))
-        others = places.join(wanted.select(word.alias("word")).distinct(), "word")
-        block = F.floor(F.col("place") / NEAR)
-        others = others.select(*DOCUMENT, "word", F.col("place").alias("other_place"), F.explode(F.array(block - 1, block, block + 1)).alias("block"))
-        asked = near.withColumn("word", word).withColumn("block", block)
+        asked = near.withColumn("word", F.get("rare", F.lit(i)))
+        others = _where_near(places, near).join(wanted.select(F.get("rare", F.lit(i)).alias("word")).distinct(), "word")
+        others = others.select(*DOCUMENT, "word", block.alias("block"), F.col("place").alias("other_place"))
+        around = asked.where("word is not null").withColumn("block", F.explode(F.array(block - 1, block, block + 1)))
         close = F.abs(F.col("place") - F.col("other_place")) <= NEAR
-        found = _matched(asked.where("word is not null"), others, [*DOCUMENT, "word", "block"], "left_semi", close)
-        near = found.union(asked.where("word is null")).drop("word", "block")
+        found = _matched(others, around, [*DOCUMENT, "word", "block"], "inner", close).select(*near.columns).distinct()
+        near = staged(found.union(asked.where("word is null").select(*near.columns)), "near-matches")
     return near
 
 
@@ -96,7 +117,7 @@ def exact_matches(windows: DataFrame, near: DataFrame, places: DataFrame) -> Dat
     """(doc_id, version, start, words): each occurrence of one of `windows` (words, rare, at) among the `near` matches."""
     begun = near.join(windows, "rare").select(*DOCUMENT, "words", (F.col("place") - F.col("at")).alias("start"))
     each = begun.select("*", F.posexplode("words").alias("at", "word")).withColumn("place", F.col("start") + F.col("at"))
-    found = _matched(places, each, [*DOCUMENT, "word", "place"], "inner")
+    found = _matched(_where_near(places, near), each, [*DOCUMENT, "word", "place"], "inner")
     whole = found.groupBy(*DOCUMENT, "start", "words").agg(F.size(F.collect_set("at")).alias("n"))
     return whole.where(F.col("n") == F.size("words")).drop("n")
 
@@ -116,7 +137,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     windows = staged(benchmark_windows(benchmark, window), "benchmark-windows")
     places = staged(word_places(docs, windows.select(F.explode("words").alias("word")).distinct()), "word-places")
     ranked = staged(_by_rarity(windows, places), "ranked-windows")
-    near = staged(near_matches(ranked, places), "near-matches")
+    near = near_matches(ranked, places)
     exact = staged(exact_matches(ranked, near, places), "exact-matches")
 
     hit = exact.select(*DOCUMENT, F.explode(F.sequence("start", F.col("start") + F.size("words") - 1)).alias("place")).distinct()
