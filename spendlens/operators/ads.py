@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendlens import rules
 from spendlens.functions.text import unicode_strip
 from spendlens.functions.time import day, ntz
-from spendlens.sources.reports import REPORT_COLUMNS, accepted_lines, line_date, with_report_layout
+from spendlens.sources.reports import accepted_lines, line_date, with_report_layout
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def latest_landings(reports: DataFrame, earliest: bool = False) -> DataFrame:
 
 def report_states(reports: DataFrame) -> DataFrame:
     """State of each report row: ok, empty or failed (see `with_report_layout`)."""
-    return with_report_layout(reports.select(*REPORT_COLUMNS)).select(
+    return with_report_layout(reports).select(
         "file_path", "kind", "cabinet_id", "report_day", "landed_at", "state", "accepted"
     )
 
@@ -106,17 +106,32 @@ def in_window(reports: DataFrame, window: DateWindow) -> DataFrame:
 
 def report_required_columns(reports: DataFrame) -> DataFrame:
     """Latest-landing reports with data rows whose header lacks a required column."""
-    laid = with_report_layout(latest_landings(reports).select(*REPORT_COLUMNS)).where(F.col("accepted") > 0)
-    required = F.when(F.lit(False), F.array())
-    for kind, names in rules.REQUIRED_COLUMNS.items():
-        required = required.when(F.col("kind") == kind, F.array(*[F.lit(n) for n in names]))
-    missing = F.array_sort(F.array_except(required, F.col("header")))
+    laid = with_report_layout(latest_landings(reports)).where(F.col("accepted") > 0)
     return (
-        laid.select("file_path", "kind", "cabinet_id", "report_day", missing.alias("missing"))
+        laid.select("file_path", "kind", "cabinet_id", "report_day", _missing_columns().alias("missing"))
         .where(F.size("missing") > 0)
     )
 
 
+def _missing_columns() -> Column:
+    """The required columns that a laid-out report's header lacks, in order."""
+    required = F.when(F.lit(False), F.array())
+    for kind, names in rules.REQUIRED_COLUMNS.items():
+        required = required.when(F.col("kind") == kind, F.array(*[F.lit(n) for n in names]))
+    return F.array_sort(F.array_except(required, F.col("header")))
+
+
+def loadable_reports(reports: DataFrame) -> DataFrame:
+    """Latest landings with their layout instead of their body.
+
+    A report with data rows that lacks a required column counts as failed, which
+    leaves its cabinet-day incomplete and all others as they are.
+    """
+    laid = with_report_layout(latest_landings(reports)).drop("body")
+    lacking = (F.col("accepted") > 0) & (F.size(_missing_columns()) > 0)
+    return laid.withColumn("state", F.when(lacking, F.lit("failed")).otherwise(F.col("state")))
+
+
 # ---------------------------------------------------------------- facts
 
 

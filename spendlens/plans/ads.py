@@ -1,10 +1,10 @@
 """Ad ingestion job: landed reports -> three fact tables and the campaign dimension.
 
-One plan per output table covers every account and day of the window. Only
-complete slices (all three reports present and readable) are rewritten, each
-whole; the job then fails if any expected slice was incomplete, listing them,
-after the complete ones are safely written. Re-running on the same inputs
-gives identical tables, and a re-run after a stop finishes the work.
+Report bodies are read once, for all tables. Only complete slices (all three
+reports present, readable and with their required columns) are rewritten, each
+whole, and only the files of their days. The job then fails if any expected slice
+was incomplete, listing them, after the complete ones are safely written. Re-running
+on the same inputs gives identical tables, and a re-run after a stop finishes the work.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendlens import schemas as S
 from spendlens.functions.time import ntz
 from spendlens.operators import ads as D
-from spendlens.plans.storage import TableStore
+from spendlens.plans.storage import Parts, TableStore, staged
 from spendlens.sources.reports import ad_report_rejects
 
 FACT_TABLES = {"campaign": "campaign_facts", "placement": "placement_facts", "criterion": "criterion_facts"}
@@ -30,36 +30,31 @@ FACT_KEYS = {
 FACT_SCHEMAS = {"campaign": S.CAMPAIGN_FACTS, "placement": S.PLACEMENT_FACTS, "criterion": S.CRITERION_FACTS}
 
 
+#: Incomplete slices that an error names.
 SHOWN = 20
-
-
-class MissingColumnsError(RuntimeError):
-    """Reports with data rows lack a required column; nothing was written."""
-
-    def __init__(self, slices: list[tuple]):
-        self.slices = slices
-        super().__init__("reports lack required columns: " + ", ".join(f"{cabinet}/{day}" for cabinet, day in slices))
+BY_DAY = Parts.by_column("date")
 
 
 class IncompleteSlicesError(RuntimeError):
     """Some expected cabinet-days lacked a readable report; they were left untouched."""
 
-    def __init__(self, slices: list[tuple]):
-        self.slices = slices
-        shown = ", ".join(f"{login}/{cabinet}/{day}" for login, cabinet, day in slices[:20])
-        more = "" if len(slices) <= 20 else f" and {len(slices) - 20} more"
-        super().__init__(f"{len(slices)} incomplete report slices: {shown}{more}")
+    def __init__(self, total: int, examples: list[tuple]):
+        self.total, self.slices = total, examples
+        shown = ", ".join(f"{login}/{cabinet}/{day}" for login, cabinet, day in examples)
+        more = f" and {total - len(examples)} more" if total > len(examples) else ""
+        super().__init__(f"{total} incomplete report slices: {shown}{more}")
 
 
 @dataclass
 class IngestResult:
     versions: dict
     rejects: DataFrame
-    incomplete: list
+    n_incomplete: int
+    incomplete: list  # the first SHOWN; the table `incomplete_report_slices` has all
 
     def raise_for_incomplete(self) -> None:
-        if self.incomplete:
-            raise IncompleteSlicesError(self.incomplete)
+        if self.n_incomplete:
+            raise IncompleteSlicesError(self.n_incomplete, self.incomplete)
 
 
 def _empty_facts(spark, kind: str) -> DataFrame:
@@ -93,30 +88,34 @@ def ingest_ads(
 
     `campaigns` is the dimension to start from when the store has none yet.
     """
-    spark = reports.sparkSession
-    lacking = D.report_required_columns(D.in_window(reports, window)).select("cabinet_id", "report_day").distinct()
-    failed = lacking.orderBy("report_day", "cabinet_id").limit(SHOWN).collect()
-    if failed and fail_on_incomplete:
-        raise MissingColumnsError([(r.cabinet_id, r.report_day) for r in failed])
-    ready = D.reports_of_complete_slices(accounts, reports, window)
-    slices = D.complete_slices(accounts, reports, window)
-    if failed:  # such a cabinet-day keeps its old facts
-        ready, slices = (x.join(lacking, ["cabinet_id", "report_day"], "left_anti").select(*x.columns) for x in (ready, slices))
-    stamp = ntz(run_ts)
-    versions = {}
-    for kind, table in FACT_TABLES.items():
-        fresh = D.daily_facts(ready, kind).withColumn("created_at", stamp).withColumn("updated_at", stamp)
-        target = store.read_or(table, _empty_facts(spark, kind))
-        versions[table] = store.write(merge_fact_slices(target, fresh, slices, FACT_KEYS[kind]), table)
+    landed = staged(D.loadable_reports(D.in_window(reports, window)), "landed-reports")  # the only look at report bodies
+    status = staged(D.report_slice_status(accounts, landed, window), "slice-status")
+    slices = status.where("complete").select("cabinet_id", F.col("day").alias("report_day")).distinct()
+    ready = landed.join(slices, ["cabinet_id", "report_day"], "left_semi")
+    versions = {table: load_facts(ready, slices, kind, store, run_ts) for kind, table in FACT_TABLES.items()}
     current = store.read_or("campaigns", campaigns)
-    refreshed = D.refresh_campaign_dimension(current, accounts, reports, window, run_ts)
-    versions["campaigns"] = store.write(refreshed, "campaigns")
-    incomplete = [
-        (r.login, r.cabinet_id, r.day)
-        for r in D.incomplete_slices(accounts, reports, window).orderBy("login", "day").collect()
-    ]
+    versions["campaigns"] = store.write(D.refresh_campaign_dimension(current, accounts, landed, window, run_ts), "campaigns")
+
+    incomplete = status.where(~F.col("complete"))
+    versions["incomplete_report_slices"] = store.write(incomplete, "incomplete_report_slices")
+    examples = [(r.login, r.cabinet_id, r.day) for r in incomplete.orderBy("login", "day").limit(SHOWN).collect()]
     rejects = ad_report_rejects(D.in_window(reports, window))
-    result = IngestResult(versions, rejects, incomplete)
+    result = IngestResult(versions, rejects, incomplete.count(), examples)
     if fail_on_incomplete:
         result.raise_for_incomplete()
     return result
+
+
+def load_facts(ready: DataFrame, slices: DataFrame, kind: str, store: TableStore, run_ts: dt.datetime) -> str:
+    """Replace the facts of `slices` (cabinet_id, report_day) by those of the `ready` reports; returns the new version.
+
+    Only the days of these slices, and those that their reports have lines for, are written.
+    """
+    stamp = ntz(run_ts)
+    fresh = staged(D.daily_facts(ready, kind).withColumn("created_at", stamp).withColumn("updated_at", stamp), "fresh-facts")
+    days = BY_DAY.of(fresh.select("date").union(slices.select("report_day")))
+    return store.update_parts(
+        FACT_TABLES[kind], BY_DAY, days,
+        change=lambda rows: merge_fact_slices(rows, fresh, slices, FACT_KEYS[kind]),
+        initial=_empty_facts(ready.sparkSession, kind),
+    )

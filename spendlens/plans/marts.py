@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from spendlens.operators import attribution as A
 from spendlens.operators import marts as M
 from spendlens.operators import quality as Q
-from spendlens.plans.storage import TableStore
+from spendlens.plans.storage import Parts, TableStore
 
 log = logging.getLogger(__name__)
 
+BY_DAY = Parts.by_column("date")
 CRITERION_VIEW = "v_criterion_performance_daily"
 
 
@@ -39,7 +40,7 @@ def rebuild_campaign_mart(
     campaign_facts: DataFrame, matched: DataFrame, cabinets: DataFrame, store: TableStore, run_ts: dt.datetime
 ) -> DataFrame:
     mart = M.build_campaign_mart(campaign_facts, matched, cabinets, run_ts)
-    store.write(mart, "campaign_mart", partition_by=["date"])
+    store.write(mart, "campaign_mart", BY_DAY)
     return store.read("campaign_mart")
 
 
@@ -52,8 +53,8 @@ def rebuild_criterion_mart(
     Totals must agree for each day and, with `cabinets_must_agree`, for each cabinet.
     """
     mart = M.build_criterion_mart(campaign_mart, criterion_facts, matched)
-    version = store.stage(mart, "criterion_mart", partition_by=["date"])
-    staged = store.spark.read.parquet(store.table_path("criterion_mart", version))
+    version = store.stage(mart, "criterion_mart", BY_DAY)
+    staged = store.read_staged("criterion_mart", version)
     _require_none(Q.reconcile_by_day(campaign_mart, staged), "date")
     if cabinets_must_agree:
         _require_none(Q.reconcile_by_cabinet(campaign_mart, staged), "cabinet_name")

@@ -16,6 +16,8 @@ from spendlens.functions.text import is_blank, unicode_strip
 from spendlens.functions.time import unix_to_local
 
 REPORT_COLUMNS = ("file_path", "kind", "cabinet_id", "report_day", "landed_at", "body")
+#: What `with_report_layout` adds.
+LAYOUT_COLUMNS = ("lines", "header_pos", "header", "accepted", "state")
 
 
 def read_landed_reports(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -67,8 +69,11 @@ def with_report_layout(reports: DataFrame) -> DataFrame:
 
     Also adds `accepted` (data lines whose field count equals the header's) and
     `state`: 'failed' for a zero-length body or lines without any header,
-    'empty' when no data line is accepted, else 'ok'.
+    'empty' when no data line is accepted, else 'ok'. Reports that have all this
+    already stay as they are, so a job can lay them out once for all its tables.
     """
+    if set(LAYOUT_COLUMNS) <= set(reports.columns):
+        return reports
     kept = _kept_lines(F.col("body"))
     df = reports.withColumn("lines", kept)
     header_pos = F.array_min(F.transform("lines", lambda x, i: F.when(F.instr(x, "\t") > 0, i)))

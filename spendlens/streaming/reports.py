@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlens.functions.time import ntz
 from spendlens.operators import ads as D
-from spendlens.plans.ads import FACT_KEYS, FACT_TABLES, _empty_facts, merge_fact_slices
-from spendlens.plans.storage import TableStore
+from spendlens.plans.ads import FACT_TABLES, load_facts
+from spendlens.plans.storage import READERS_HAVE, TableStore, staged
 from spendlens.sources.reports import REPORT_COLUMNS
 
 
@@ -49,17 +48,15 @@ def stream_report_ingest(
         # The days one micro-batch touches are few; listing them prunes the log's day partitions.
         days = [r.report_day for r in touched.select("report_day").distinct().collect()]
         landed = spark.read.parquet(log_root).where(F.col("report_day").isin(days)).select(*REPORT_COLUMNS)
-        slice_reports = landed.join(touched, ["cabinet_id", "report_day"], "left_semi")
+        slice_reports = staged(D.loadable_reports(landed.join(touched, ["cabinet_id", "report_day"], "left_semi")), "landed-reports")
         status = D.report_slice_status(accounts, slice_reports, window).join(
             touched.withColumnRenamed("report_day", "day"), ["cabinet_id", "day"], "left_semi"
         )
         complete = status.where("complete").select("cabinet_id", F.col("day").alias("report_day")).distinct()
-        ready = D.latest_landings(slice_reports).join(complete, ["cabinet_id", "report_day"], "left_semi")
-        stamp = ntz(clock(batch_id))
+        ready = slice_reports.join(complete, ["cabinet_id", "report_day"], "left_semi")
         for kind, table in FACT_TABLES.items():
-            fresh = D.daily_facts(ready, kind).withColumn("created_at", stamp).withColumn("updated_at", stamp)
-            target = store.read_or(table, _empty_facts(spark, kind))
-            store.write(merge_fact_slices(target, fresh, touched, FACT_KEYS[kind]), table)
+            load_facts(ready, touched, kind, store, clock(batch_id))
+            store.drop_replaced(table, READERS_HAVE)
         now = clock(batch_id)
         pending = status.where(~F.col("complete")).select(
             "login", "cabinet_id", "day", "campaign_state", "placement_state", "criterion_state",

@@ -3,8 +3,8 @@
 Each stream keeps, per key, the greatest version seen so far in Spark's
 state store: a streaming `groupBy(key).agg(max(struct(order..., row...)))`.
 In update mode every micro-batch emits the keys whose version it touched,
-and `foreachBatch` merges them into the stored table as a new committed
-version. A late, older row never wins because `max` is order-free; replaying
+and `foreachBatch` merges them into the parts of the stored table that hold
+them, and drops replaced files after a while. A late, older row never wins because `max` is order-free; replaying
 a micro-batch after a restart gives the same state, since `max` is
 idempotent and progress is checkpointed.
 """
@@ -23,7 +23,7 @@ from spendlens.functions.time import ntz, unix_to_local
 from spendlens.operators import attribution as A
 from spendlens.operators import crm as C
 from spendlens.operators.merge import upsert_overwrite
-from spendlens.plans.storage import TableStore
+from spendlens.plans.storage import READERS_HAVE, Parts, TableStore, staged
 
 Clock = Callable[[int], dt.datetime]
 
@@ -44,12 +44,12 @@ def _start(
     checkpoint: str,
     trigger_once: bool,
 ) -> StreamingQuery:
-    columns = initial.columns
+    columns, parts = initial.columns, Parts.by_key(key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = store.read_or(table, initial)
-        rows = transform(batch, batch_id)
-        store.write(upsert_overwrite(current, rows, key).select(*columns), table)
+        rows = staged(transform(batch, batch_id), "micro-batch")
+        store.update_parts(table, parts, parts.of(rows), lambda current: upsert_overwrite(current, rows, key).select(*columns), initial)
+        store.drop_replaced(table, READERS_HAVE)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")

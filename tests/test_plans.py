@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens import queries
 from spendlens.operators import ads as D
@@ -13,7 +14,7 @@ from spendlens.params import DEFAULT_RUN
 from spendlens.plans import ads as ads_job
 from spendlens.plans import crm as crm_job
 from spendlens.plans import marts as marts_job
-from spendlens.plans.storage import TableStore
+from spendlens.plans.storage import Parts, TableStore
 from spendlens.sources.tables import Tables
 
 
@@ -73,8 +74,6 @@ def test_uncommitted_version_is_invisible(spark, scratch):
 
 
 def test_failed_reconciliation_keeps_the_published_mart(spark, sf0001, scratch):
-    from pyspark.sql import functions as F
-
     run = queries.NightlyRun(Tables(spark, sf0001), DEFAULT_RUN)
     store = TableStore(spark, os.path.join(scratch, "store"))
     cmart, facts, matched = run.campaign_mart(), run.facts("criterion"), run.matched
@@ -104,3 +103,78 @@ def test_crm_sync_logs_what_is_odd_in_its_batch(spark, sf0001, scratch, caplog):
         crm_job.sync_leads(t.crm_leads, t.crm_contacts, t.lead_store, store, DEFAULT_RUN.crm_window, DEFAULT_RUN.run_ts)
     for what in ("NULL values", "oversized IDs", "duplicates"):
         assert f"crm_leads, {what}: " in caplog.text
+
+
+# ---------------------------------------------------------------- tables in parts
+
+
+def files(store, name):
+    return {row.f for row in store.read(name).select(F.input_file_name().alias("f")).distinct().collect()}
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_replaced_days_leave_the_files_of_others(spark, scratch):
+    store, by_day = TableStore(spark, os.path.join(scratch, "store")), Parts.by_column("date")
+    days = [dt.date(2026, 7, i) for i in (1, 2, 3)]
+    store.write(spark.createDataFrame([(d, i) for i, d in enumerate([*days, None])], "date date, x int"), "t", by_day)
+    before = files(store, "t")
+    fresh = spark.createDataFrame([(days[1], 7)], "date date, x int")
+    store.replace_parts(fresh, "t", by_day, by_day.of(spark.createDataFrame([(d,) for d in days[1:]], "date date")))
+    assert rows(store.read("t")) == rows(spark.createDataFrame([(days[0], 0), (days[1], 7), (None, 3)], "date date, x int"))
+    assert len(files(store, "t") & before) == 2 and len(files(store, "t") - before) == 1
+    assert rows(store.read("t", ["date=2026-07-02", "date=2026-07-03"])) == [(days[1], 7)]
+    store.write(fresh.limit(0), "t", by_day)
+    assert store.read("t").count() == 0 and store.read("t").columns == ["date", "x"]
+
+
+def test_replaced_files_go_unless_they_are_read(spark, scratch):
+    store, parts = TableStore(spark, os.path.join(scratch, "store")), Parts.by_key("x", 2)
+    table = spark.range(20).withColumnRenamed("id", "x")
+    store.write(table, "t", parts)
+    other = TableStore(spark, store.root)
+    with store.reading("t") as old:
+        store.replace_parts(table.where("x < 5"), "t", parts, ["key_part=0", "key_part=1"])
+        assert store.drop_replaced("t") == [] and old.count() == 20
+    assert store.drop_replaced("t", dt.timedelta(hours=1)) == [] and other.drop_replaced("t") == []
+    dropped = store.drop_replaced("t")
+    assert len(dropped) == 2 and not any(os.path.exists(os.path.join(store.root, x)) for x in dropped)
+    assert rows(store.read("t")) == [(i,) for i in range(5)] and store.drop_replaced("t") == []
+
+
+def test_a_small_crm_batch_rewrites_only_its_parts(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    store, p = TableStore(spark, os.path.join(scratch, "store")), DEFAULT_RUN
+    crm_job.sync_leads(t.crm_leads, t.crm_contacts, t.lead_store, store, p.crm_window, p.run_ts)
+    before, stored = files(store, "lead_store"), store.read("lead_store")
+    one = t.crm_leads.where(p.crm_window.contains_ntz("created_at")).orderBy("estate_buy_id").limit(1)
+    later = p.run_ts + dt.timedelta(days=1)
+    crm_job.sync_leads(one, t.crm_contacts, t.lead_store, store, p.crm_window, later)
+    lead = one.first().estate_buy_id
+    assert len(before - files(store, "lead_store")) == 1
+    now = store.read("lead_store")
+    assert [r.estate_buy_id for r in now.where(F.col("updated_at") == F.lit(later).cast("timestamp_ntz")).collect()] == [lead]
+    assert rows(now.where(f"estate_buy_id != {lead}")) == rows(stored.where(f"estate_buy_id != {lead}"))
+
+
+def test_a_report_without_a_required_column_fails_alone(spark, scratch):
+    day, landed = dt.date(2026, 7, 1), dt.datetime(2026, 7, 2)
+    head = {"campaign": "", "placement": "\tPlacement", "criterion": "\tAdGroupId\tAdGroupName\tCriterionId\tCriterion\tDevice"}
+    value = {"campaign": "", "placement": "\tsite", "criterion": "\t1\tgroup\t2\tword\tphone"}
+    reports = []
+    for cabinet in ("good", "bad"):
+        for kind in head:
+            cost = "Cost" if (cabinet, kind) != ("bad", "placement") else "Price"
+            body = f"Date\tCampaignName\tCampaignId\tCampaignType{head[kind]}\tClicks\tImpressions\t{cost}\n2026-07-01\t{cabinet}\t{len(cabinet)}\ttext{value[kind]}\t1\t10\t5000000\n"
+            reports.append((f"{cabinet}/{kind}", kind, cabinet, day, landed, body))
+    landings = spark.createDataFrame(reports, "file_path string, kind string, cabinet_id string, report_day date, landed_at timestamp, body string")
+    accounts = spark.createDataFrame([("good", None), ("bad", None)], "login string, cabinet_id string")
+    campaigns = spark.createDataFrame([], "campaign_id bigint, campaign_name string, ad_network_type string, cabinet_id string, updated_at timestamp_ntz")
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    with pytest.raises(ads_job.IncompleteSlicesError, match="1 incomplete report slices: bad/bad/2026-07-01"):
+        ads_job.ingest_ads(landings, accounts, campaigns, store, D.DateWindow(day, day), DEFAULT_RUN.run_ts)
+    for table in (*ads_job.FACT_TABLES.values(), "campaigns"):
+        assert [r.cabinet_id for r in store.read(table).collect()] == ["good"]
+    assert [r.placement_state for r in store.read("incomplete_report_slices").collect()] == ["failed"]
