@@ -55,14 +55,19 @@ def rebuild_criterion_mart(
     mart = M.build_criterion_mart(campaign_mart, criterion_facts, matched)
     version = store.stage(mart, "criterion_mart", BY_DAY)
     staged = store.read_staged("criterion_mart", version)
-    _require_none(Q.reconcile_by_day(campaign_mart, staged), "date")
-    if cabinets_must_agree:
-        _require_none(Q.reconcile_by_cabinet(campaign_mart, staged), "cabinet_name")
+    require_reconciled(campaign_mart, staged, cabinets_must_agree)
     store.commit("criterion_mart", version)
     store.publish_view("criterion_mart", CRITERION_VIEW, M.criterion_view_columns())
     return staged
 
 
+def require_reconciled(campaign_mart: DataFrame, criterion_mart: DataFrame, cabinets_must_agree: bool = False) -> None:
+    """Raise ReconciliationError unless the marts' totals agree for each day and, if asked, for each cabinet."""
+    _require_none(Q.reconcile_by_day(campaign_mart, criterion_mart), "date")
+    if cabinets_must_agree:
+        _require_none(Q.reconcile_by_cabinet(campaign_mart, criterion_mart), "cabinet_name")
+
+
 def _require_none(mismatches: DataFrame, key: str) -> None:
     sample = mismatches.orderBy(F.col(key).asc_nulls_last()).limit(20).collect()
     if sample:
