@@ -74,6 +74,18 @@ def changed_touches_window(crm_touches: DataFrame, window: LoadWindow) -> DataFr
     return crm_touches.where(window.contains_ntz("date_added") | window.contains_ntz("updated_at"))
 
 
+def schema_drift(batch: DataFrame, store: DataFrame, name: str) -> DataFrame:
+    """Columns in which a batch and the stored table `name` differ, from their schemas alone.
+
+    A merge discards those that only the batch has (dropped), leaves those unfilled
+    that only the store has (missing), and converts those of another type (type).
+    """
+    new, old = ({f.name: f.dataType.simpleString() for f in df.schema} for df in (batch, store))
+    issues = {c: "dropped" for c in new if c not in old} | {c: "missing" for c in old if c not in new}
+    issues |= {c: "type" for c in new if c in old and new[c] != old[c]}
+    return store.sparkSession.createDataFrame([(name, *x) for x in sorted(issues.items())], "store string, column_name string, issue string")
+
+
 # ---------------------------------------------------------------- versions
 
 

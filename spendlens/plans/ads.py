@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from spendlens import schemas as S
 from spendlens.functions.time import ntz
 from spendlens.operators import ads as D
-from spendlens.plans.storage import Parts, TableStore, staged
+from spendlens.plans.storage import Parts, TableStore
+from spendlens.session import staged
 from spendlens.sources.reports import ad_report_rejects
 
 FACT_TABLES = {"campaign": "campaign_facts", "placement": "placement_facts", "criterion": "criterion_facts"}

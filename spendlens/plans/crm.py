@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from spendlens.operators import crm as C
 from spendlens.operators import quality as Q
-from spendlens.plans.storage import Parts, TableStore, staged
+from spendlens.plans.storage import Parts, TableStore
+from spendlens.session import staged
 
 log = logging.getLogger(__name__)
 

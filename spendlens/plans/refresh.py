@@ -21,7 +21,8 @@ from spendlens.params import RunParams
 from spendlens.plans import crm as crm_job
 from spendlens.plans.ads import FACT_TABLES, load_facts
 from spendlens.plans.marts import BY_DAY, CRITERION_VIEW, require_reconciled
-from spendlens.plans.storage import TableStore, staged
+from spendlens.plans.storage import TableStore
+from spendlens.session import staged
 from spendlens.sources.reports import accepted_lines, line_date
 from spendlens.sources.tables import Tables
 

@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.session import scratch_root
-
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 #: How long streams leave replaced files to readers that began before.
 READERS_HAVE = dt.timedelta(hours=1)
@@ -239,10 +237,3 @@ def _only(parts: list[str]) -> str:
     listed = ", ".join(f"'{x}'" for x in values if x != NO_VALUE)
     tests = [f"{column} IN ({listed})"] * bool(listed) + [f"{column} IS NULL"] * (NO_VALUE in values)
     return f" WHERE {' OR '.join(tests)}"
-
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """`df` written once as Parquet in the session's shared folder and read back, for steps that several others read."""
-    path = scratch_root(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import ads as D
+from spendlens.functions.time import ntz
 from spendlens.operators import attribution as A
+from spendlens.operators import buyers as B
 from spendlens.operators import crm as C
+from spendlens.operators import history as H
 from spendlens.operators import marts as M
 from spendlens.operators import metrics as K
 from spendlens.operators import multitouch as T
@@ -440,6 +443,31 @@ def sync_crm_touches(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RU
     return C.sync_crm_touches(t.touch_store, t.crm_touches, p.crm_window, p.run_ts)
 
 
+def crm_schema_drift(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Columns that the next CRM merge would drop, leave unfilled or convert."""
+    t = _tables(spark, folder)
+    leads = C.changed_leads_window(t.crm_leads, t.crm_contacts, p.crm_window)
+    touches = C.changed_touches_window(t.crm_touches, p.crm_window)
+    stamped = [batch.withColumn("updated_at", ntz(p.run_ts)) for batch in (leads, touches)]
+    return C.schema_drift(stamped[0], t.lead_store, "lead_store").union(C.schema_drift(stamped[1], t.touch_store, "touch_store"))
+
+
+def resolve_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts that are the same buyer by shared phones and emails, with the buyer's contacts and leads."""
+    t = _tables(spark, folder)
+    return B.resolve_buyers(t.crm_contacts, t.lead_store)
+
+
+def build_lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each lead had which status, from all its extracted versions."""
+    return H.lead_status_history(_tables(spark, folder).crm_leads)
+
+
+def cohort_target_conversion(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Share of each month's leads that became target leads within 7, 30 and 90 days."""
+    return H.cohort_target_conversion(_tables(spark, folder).crm_leads, p.as_of)
+
+
 def lead_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return Q.null_profile(_tables(spark, folder).crm_leads)
 

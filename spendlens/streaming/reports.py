@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.operators import ads as D
 from spendlens.plans.ads import FACT_TABLES, load_facts
-from spendlens.plans.storage import READERS_HAVE, TableStore, staged
+from spendlens.plans.storage import READERS_HAVE, TableStore
+from spendlens.session import staged
 from spendlens.sources.reports import REPORT_COLUMNS
 
 

@@ -23,7 +23,8 @@ from spendlens.functions.time import ntz, unix_to_local
 from spendlens.operators import attribution as A
 from spendlens.operators import crm as C
 from spendlens.operators.merge import upsert_overwrite
-from spendlens.plans.storage import READERS_HAVE, Parts, TableStore, staged
+from spendlens.plans.storage import READERS_HAVE, Parts, TableStore
+from spendlens.session import staged
 
 Clock = Callable[[int], dt.datetime]
 
