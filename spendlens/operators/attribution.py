@@ -241,22 +241,20 @@ def _keyword_pairs(side: DataFrame, keys: DataFrame) -> DataFrame:
 
     Any text a key matches contains each of the key's literal runs (no '_' or
     '%'), and every tested field is a substring of the search text or the
-    channel name. So the pieces of one to three characters of those two texts
-    are joined to the keys' anchors, the longest such piece of each key, and only
-    the pairs found are tested exactly. A key without a literal character has an
-    empty anchor, which every text holds.
+    channel name. Each key's anchor is its longest piece of up to three characters.
+    The two texts are cut into pieces of the lengths that anchors have, mostly
+    three alone; these are joined to the anchors, and only the pairs found are
+    tested exactly. A key without a literal character has an empty anchor, which
+    every text holds.
     """
     channel = F.lower(F.trim(F.coalesce(F.col("channel_name"), F.lit(""))))
     texts = side.select("buy_id", F.explode(F.array(F.col("search_text"), channel)).alias("t"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length("t"), F.lit(1)))
-    lengths = range(1, ANCHOR_LENGTH + 1)
-
-    def pieces_of(length: int) -> Column:
-        return F.transform(starts, lambda i: F.substring(F.col("t"), i, F.lit(length)))
-
-    anchors = texts.select("buy_id", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *map(pieces_of, lengths)))).alias("anchor"))
-    runs = [F.nullif(F.regexp_extract("pm_key", "[^_%]{" + str(n) + "}", 0), F.lit("")) for n in reversed(lengths)]
+    runs = [F.nullif(F.regexp_extract("pm_key", "[^_%]{" + str(n) + "}", 0), F.lit("")) for n in range(ANCHOR_LENGTH, 0, -1)]
     anchored = keys.withColumn("anchor", F.coalesce(*runs, F.lit("")))
+    lengths = anchored.agg(F.collect_set(F.length("anchor"))).scalar()
+    starts = F.sequence(F.lit(1), F.greatest(F.length("t"), F.lit(1)))
+    pieces = F.transform(starts, lambda i: F.substring("t", i, F.col("n")))
+    anchors = texts.select("buy_id", "t", F.explode(lengths).alias("n")).select("buy_id", F.explode(F.array_distinct(pieces)).alias("anchor"))
     found = anchors.join(anchored, "anchor", "inner").drop("anchor").distinct()
     return found.join(side, "buy_id", "inner").where(keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull())
 

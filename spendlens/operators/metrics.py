@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens import rules
 from spendlens.functions.text import normalize_utm
+from spendlens.operators.marts import not_deleted
 
 KPI_SUMS = ("impressions", "clicks", "cost_with_vat", "total_leads", "target_leads", "deals", "revenue")
 
@@ -160,3 +161,28 @@ def placement_pruning_candidates(
     return agg.withColumn("bounce_rate", rate).where(
         (F.col("clicks") >= min_clicks) & (F.col("bounce_rate") > max_bounce_rate)
     )
+
+
+def device_lead_costs(criterion_facts: DataFrame, matched: DataFrame, best_touches: DataFrame, visits: DataFrame) -> DataFrame:
+    """Spend, leads and VAT-inclusive cost per lead by cabinet, campaign and device, for bids per device.
+
+    CRM leads carry no device: a lead's is that of the website visit behind its best
+    touch. `visits` has touch_id and device, `best_touches` estate_buy_id and touch_id.
+    Devices that are unknown on either side are UNKNOWN.
+    """
+    keys = ["cabinet_id", "campaign_id"]
+    device = F.coalesce(F.nullif(F.upper(F.trim("device")), F.lit("")), F.lit("UNKNOWN")).alias("device")
+    touch = best_touches.select(F.col("estate_buy_id").alias("buy_id"), "touch_id")
+    leads = not_deleted(matched).select("buy_id", *keys, "is_target").join(touch, "buy_id", "left")
+    leads = leads.join(visits.select("touch_id", "device"), "touch_id", "left")
+    leads = leads.select(*keys, device, F.lit(1).alias("total_leads"), F.col("is_target").alias("target_leads"))
+    spend = criterion_facts.select(*keys, device, "impressions", "clicks", "cost")
+
+    def total(column: str, kind: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(column)
+
+    totals = spend.unionByName(leads, allowMissingColumns=True).groupBy(*keys, "device").agg(
+        total("impressions", "bigint"), total("clicks", "bigint"), total("cost", rules.MONEY), total("total_leads", "bigint"), total("target_leads", "bigint")
+    )
+    with_vat = F.col("cost").cast("double") * float(rules.VAT_FACTOR)
+    return totals.withColumn("cpl", F.try_divide(with_vat, F.col("total_leads").cast("double")))

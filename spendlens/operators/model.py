@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from spendlens import rules
 from spendlens.functions.time import day
 from spendlens.operators.attribution import candidate_leads, project_matches, touch_tier
+from spendlens.operators.multitouch import with_lead_columns
 
 FEATURES = 1 << 14  # sources and mediums are free text: they are hashed, not listed
 CATEGORICAL = ("source_norm", "medium_norm", "reason", "channel_type_norm", "project_tier")
@@ -43,7 +44,8 @@ def lead_features(lead_store: DataFrame, touch_store: DataFrame, project_map: Da
     Only touches up to the lead's creation count: a new lead has no later ones.
     """
     created = lead_store.select("estate_buy_id", "created_at")
-    touch_store = touch_store.join(created, "estate_buy_id").where("date_added <= created_at").select(*touch_store.columns)
+    before = with_lead_columns(touch_store, created, "estate_buy_id").where("date_added <= created_at")
+    touch_store = before.select(*touch_store.columns)
     cand = candidate_leads(lead_store, touch_store).where(F.col("status_norm") != rules.DELETED_STATUS)
     tiers = project_matches(cand, project_map).select("buy_id", F.col("tier").cast("string").alias("project_tier"))
     history = (

@@ -17,12 +17,25 @@ from spendlens.functions.sizing import broadcast_if_small
 from spendlens.operators.attribution import (
     candidate_reason,
     lead_status_flags,
+    parse_tracking_ids,
     parsed_id_columns,
     with_touch_features,
 )
 
 
 SPREAD = 16
+SINGLE_TOUCH = ("first_touch", "last_touch", "best_touch")
+
+
+def with_lead_columns(touches: DataFrame, leads: DataFrame, key: str) -> DataFrame:
+    """`touches` (with id) joined to their `leads` on `key`.
+
+    A lead's touches are spread over SPREAD tasks, so one with very many does not
+    land in a single task.
+    """
+    spread = leads.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = touches.withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+    return dealt.join(spread, [key, "spread"], "inner").drop("spread")
 
 
 def eligible_touches(lead_store: DataFrame, touch_store: DataFrame) -> DataFrame:
@@ -47,11 +60,7 @@ def eligible_touches(lead_store: DataFrame, touch_store: DataFrame) -> DataFrame
         *parsed_id_columns(),
         candidate_reason().alias("reason"),
     ).where(F.col("reason").isNotNull())
-    # A lead's touches are spread over SPREAD tasks, so one with very many does not land in a single task.
-    spread = leads.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    touches = touches.withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
-    joined = touches.join(spread, ["buy_id", "spread"], "inner").drop("spread")
-    return joined.where(F.col("date_added") <= F.col("created_at"))
+    return with_lead_columns(touches, leads, "buy_id").where(F.col("date_added") <= F.col("created_at"))
 
 
 def linear_attribution(lead_store: DataFrame, touch_store: DataFrame) -> DataFrame:
@@ -80,6 +89,35 @@ def linear_attribution(lead_store: DataFrame, touch_store: DataFrame) -> DataFra
     )
 
 
+def compare_attribution_models(lead_store: DataFrame, touch_store: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Target leads of each campaign by its leads' first, last, best and all eligible touches.
+
+    A campaign whose columns differ much owes its success to the model. Each column
+    totals the target leads; campaigns that only other leads touched have zeros.
+    The best touch need not be eligible. Touches without a campaign form one row.
+    """
+    touches = eligible_touches(lead_store, touch_store)
+    place = F.struct("date_added", "id", "parsed_campaign_id")
+    per_campaign = touches.groupBy("buy_id", "is_target", "parsed_campaign_id").agg(
+        F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")
+    )
+    per_lead = per_campaign.groupBy("buy_id", "is_target").agg(F.sum("n").alias("k"), F.min("first").alias("first"), F.max("last").alias("last"))
+    best = parse_tracking_ids(lead_store, touch_store).select("buy_id", F.col("parsed_campaign_id").alias("best"))
+    chosen = F.create_map(
+        F.lit("first_touch"), F.col("first.parsed_campaign_id"), F.lit("last_touch"), F.col("last.parsed_campaign_id"), F.lit("best_touch"), F.col("best")
+    )
+    single = per_lead.join(best, "buy_id").select("is_target", F.explode(chosen).alias("model", "campaign_id"))
+    share = per_campaign.join(per_lead.select("buy_id", "k"), "buy_id").select(
+        F.col("parsed_campaign_id").alias("campaign_id"), (F.col("is_target") * F.col("n") / F.col("k")).alias("linear")
+    )
+    credits = single.unionByName(share, allowMissingColumns=True)
+    totals = credits.groupBy("campaign_id").agg(
+        *(F.count_if((F.col("model") == m) & (F.col("is_target") == 1)).alias(m) for m in SINGLE_TOUCH), F.coalesce(F.sum("linear"), F.lit(0.0)).alias("linear")
+    )
+    names = campaigns.groupBy("campaign_id").agg(F.max("campaign_name").alias("campaign_name"))
+    return totals.join(names, "campaign_id", "left").select("campaign_id", "campaign_name", *SINGLE_TOUCH, "linear")
+
+
 # ---------------------------------------------------------------- Markov removal effect
 
 log = logging.getLogger(__name__)
@@ -90,7 +128,7 @@ _START, _CONVERSION, _NULL = "(start)", "(conversion)", "(null)"
 def touch_paths(lead_store: DataFrame, touch_store: DataFrame) -> DataFrame:
     """Ordered channel transitions of every non-deleted lead's touches up to its creation.
 
-    A channel is the normalised 'source / medium'. Each path runs start ->
+    A channel is the normalised source and medium, as a JSON array. Each path runs start ->
     touches by (date_added, id) -> conversion (target lead) or null. Pairs are
     found inside (lead, day) windows, and day boundaries are joined through one
     summary row per lead and active day, so a catch-all lead's history is split
@@ -107,9 +145,9 @@ def touch_paths(lead_store: DataFrame, touch_store: DataFrame) -> DataFrame:
         "id",
         "date_added",
         F.to_date("date_added").alias("day"),
-        F.concat_ws(" / ", "source_norm", "medium_norm").alias("channel"),
+        F.to_json(F.array("source_norm", "medium_norm")).alias("channel"),
     )
-    touches = t.join(leads, "buy_id", "inner").where(F.col("date_added") <= F.col("created_at"))
+    touches = with_lead_columns(t, leads, "buy_id").where(F.col("date_added") <= F.col("created_at"))
     in_day = Window.partitionBy("buy_id", "day").orderBy("date_added", "id")
     within = touches.select(
         F.lag("channel").over(in_day).alias("from_state"), F.col("channel").alias("to_state")
@@ -230,7 +268,7 @@ def markov_channel_attribution(
     )
     target_leads = trans.where(F.col("to_state") == _CONVERSION).agg(F.sum("n").alias("t")).first().t or 0
     total_effect = effects.agg(F.sum("removal_effect").alias("e")).first().e or 0.0
-    parts = F.split("channel", " / ", 2)
+    parts = F.from_json("channel", "array<string>")
     credit = F.col("removal_effect") * F.lit(float(target_leads)) / F.lit(total_effect) if total_effect else F.lit(0.0)
     return effects.select(
         parts[0].alias("source_norm"),

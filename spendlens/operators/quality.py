@@ -238,6 +238,26 @@ _FIVE = (
 )
 
 
+def audit_store(source: DataFrame, store: DataFrame, key: str, changed: str, name: str) -> DataFrame:
+    """Rows that the stored table `name` lacks (missing), holds in an older state (outdated) or still holds (deleted).
+
+    Compares the latest `changed` time of each `key` on both sides; a source row
+    without a time is never newer. Both sides are stacked and grouped, so repeated
+    source rows are reduced before the shuffle.
+    """
+    none = F.lit(None).cast("timestamp_ntz")
+    found = source.select(F.col(key).alias("id"), F.col(changed).alias("source_time"), none.alias("stored_time"), F.lit(True).alias("at_source"))
+    kept = store.select(F.col(key).alias("id"), none.alias("source_time"), F.col(changed).alias("stored_time"), F.lit(False).alias("at_source"))
+    both = found.union(kept).groupBy("id").agg(
+        F.max("source_time").alias("source_time"), F.max("stored_time").alias("stored_time"),
+        F.bool_or("at_source").alias("at_source"), F.bool_or(~F.col("at_source")).alias("stored"),
+    )
+    newer = F.col("source_time").isNotNull() & (F.col("stored_time").isNull() | (F.col("source_time") > F.col("stored_time")))
+    issue = F.when(~F.col("stored"), "missing").when(~F.col("at_source"), "deleted").when(newer, "outdated")
+    rows = both.select(F.lit(name).alias("store"), "id", issue.alias("issue"), "source_time", "stored_time")
+    return rows.where("issue is not null")
+
+
 def _mart_sums(df: DataFrame, keys, side: str) -> DataFrame:
     aggs = []
     for name, campaign_col, criterion_col, typ in _FIVE:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import ads as D
-from spendlens.functions.time import ntz
+from spendlens.functions.time import ntz, unix_to_local
 from spendlens.operators import attribution as A
 from spendlens.operators import buyers as B
 from spendlens.operators import crm as C
@@ -23,7 +23,9 @@ from spendlens.operators import marts as M
 from spendlens.operators import metrics as K
 from spendlens.operators import multitouch as T
 from spendlens.operators import quality as Q
+from spendlens.operators.restatement import restated_counts
 from spendlens.params import DEFAULT_RUN, RunParams
+from spendlens.session import staged
 from spendlens.sources import reports as R
 from spendlens.sources.tables import Tables
 
@@ -286,6 +288,28 @@ def target_lead_model(spark: SparkSession, folder: str, p: RunParams = DEFAULT_R
     return target_lead_scores(t.lead_store, t.touch_store, t.project_map, p.check_since)
 
 
+def compare_attribution_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Target leads per campaign under first-touch, last-touch, best-touch and linear attribution."""
+    t = _tables(spark, folder)
+    return T.compare_attribution_models(t.lead_store, t.touch_store, t.campaigns)
+
+
+def buyer_acquisition_cost(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """What each campaign pays per new buyer and month, over all history."""
+    t = _tables(spark, folder)
+    first = B.first_leads(t.lead_store, B.resolve_buyers(t.crm_contacts, t.lead_store))
+    return B.acquisition_cost(matched_leads_of(t, p), first, facts_of(t, p.full_reload(), "campaign"))
+
+
+def device_lead_costs(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Spend, leads and cost per lead by campaign and device over the load window."""
+    t = _tables(spark, folder)
+    first, last = p.ad_window.start, p.ad_window.end
+    facts = facts_of(t, p, "criterion").where(F.col("date").between(first, last))
+    leads = matched_leads_of(t, p).where(F.col("lead_date").between(first, last))
+    return K.device_lead_costs(facts, leads, A.best_touch_per_lead(t.touch_store), t.touch_visits)
+
+
 def approx_top_terms(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
     t = _tables(spark, folder)
     terms = A.candidate_leads(t.lead_store, t.touch_store).select(F.col("term_norm").alias("term"))
@@ -443,6 +467,24 @@ def sync_crm_touches(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RU
     return C.sync_crm_touches(t.touch_store, t.crm_touches, p.crm_window, p.run_ts)
 
 
+def audit_crm_stores(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Leads and touches that are still absent, outdated or deleted at the source after the nightly sync."""
+    t = _tables(spark, folder)
+    leads = t.crm_leads.withColumn("date_modified", unix_to_local("date_modified", p.zone))
+    return Q.audit_store(leads, sync_crm_leads(spark, folder, p), "estate_buy_id", "date_modified", "lead_store").union(
+        Q.audit_store(t.crm_touches, sync_crm_touches(spark, folder, p), "id", "updated_at", "touch_store")
+    )
+
+
+def explain_mart_restatement(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Past days and campaigns whose lead counts the nightly CRM sync changes, before and after it."""
+    t = _tables(spark, folder)
+    leads = staged(sync_crm_leads(spark, folder, p), "synced-leads")
+    touches = staged(sync_crm_touches(spark, folder, p), "synced-touches")
+    after = A.build_matched_leads(leads, touches, t.campaigns, t.project_map, p.run_ts)
+    return restated_counts(campaign_lead_counts(spark, folder, p), M.campaign_lead_counts(after))
+
+
 def crm_schema_drift(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
     """Columns that the next CRM merge would drop, leave unfilled or convert."""
     t = _tables(spark, folder)

@@ -22,6 +22,7 @@ TABLE_NAMES = (
     "crm_touches",
     "lead_store",
     "touch_store",
+    "touch_visits",
 )
 
 
