@@ -19,6 +19,7 @@ from spendlens.operators import attribution as A
 from spendlens.operators import buyers as B
 from spendlens.operators import crm as C
 from spendlens.operators import history as H
+from spendlens.operators import keywords as W
 from spendlens.operators import marts as M
 from spendlens.operators import metrics as K
 from spendlens.operators import multitouch as T
@@ -310,6 +311,11 @@ def device_lead_costs(spark: SparkSession, folder: str, p: RunParams = DEFAULT_R
     return K.device_lead_costs(facts, leads, A.best_touch_per_lead(t.touch_store), t.touch_visits)
 
 
+def overlapping_keywords(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
+    """Keywords of a cabinet that compete for the same searches, with the words that would separate them."""
+    return W.overlapping_keywords(facts_of(_tables(spark, folder), p, "criterion"))
+
+
 def approx_top_terms(spark: SparkSession, folder: str, p: RunParams = DEFAULT_RUN) -> DataFrame:
     t = _tables(spark, folder)
     terms = A.candidate_leads(t.lead_store, t.touch_store).select(F.col("term_norm").alias("term"))

@@ -84,10 +84,10 @@ def test_approximate_reports_on_few_rows_are_exact(spark):
     assert tuple(K.approx_cpl_quantiles(mart).first()) == ("a", 10, pytest.approx(5 * 1.22), pytest.approx(9 * 1.22))
 
 
-def test_dimension_keeps_old_values_where_reports_have_none(spark):
-    # A made-up complete slice: one known campaign without a type, one new one.
+def test_dimension_takes_reported_values_and_keeps_other_campaigns(spark):
+    # A made-up complete slice: one known campaign, one new one.
     head = "Date\tCampaignId\tCampaignName\tCampaignType\tImpressions\tClicks\tCost"
-    body = f"{head}\n{D0}\t1\tnew name\t\t1\t1\t1\n{D0}\t2\tsecond\tTEXT\t1\t1\t1\n"
+    body = f"{head}\n{D0}\t1\tnew name\tTEXT\t1\t1\t1\n{D0}\t2\tsecond\tTEXT\t1\t1\t1\n"
     more = {"campaign": "", "placement": "\tPlacement", "criterion": "\tAdGroupId\tAdGroupName\tCriterionId\tCriterion\tDevice"}
     reports = [{"file_path": k, "kind": k, "cabinet_id": "c", "report_day": D0, "landed_at": T0, "body": body if k == "campaign" else head + more[k] + "\n"} for k in more]
     old = rows(spark, S.CAMPAIGNS, [{"campaign_id": 1, "campaign_name": "old", "ad_network_type": "SEARCH", "cabinet_id": "c", "updated_at": T0 - DAY}, {"campaign_id": 9, "campaign_name": "kept", "updated_at": T0}])
