@@ -302,11 +302,14 @@ def parsed_criterion_leads(matched: DataFrame) -> DataFrame:
     )
 
 
-def _lead_measures(weight: Column | None = None) -> list[Column]:
+NAMES = ("cabinet_name", "campaign_name")
+
+
+def _lead_measures(weight: Column | None = None, grouped_by_name: bool = False) -> list[Column]:
+    """Lead counts and revenue, with the greatest names unless leads are grouped by these."""
     w = F.lit(1) if weight is None else weight
     return [
-        F.max("cabinet_name").alias("cabinet_name"),
-        F.max("campaign_name").alias("campaign_name"),
+        *(F.max(name).alias(name) for name in NAMES if not grouped_by_name),
         F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("total_leads"),
         F.coalesce(F.sum(F.col("is_target") * w), F.lit(0)).cast("bigint").alias("target_leads"),
         F.count_distinct(F.when(F.col("closed"), F.col("buy_id"))).alias("deals"),
@@ -329,8 +332,9 @@ def leads_without_criterion(parsed: DataFrame, costs: DataFrame, compat: bool =
 
     The group name is looked up from the criterion costs reduced to one row per
     group, so the lookup never multiplies leads. With `compat=True` each lead
-    counts once per criterion row of its group, as the legacy definition does; the
-    weight is computed per group, so no lead-by-criterion pairs are built.
+    counts once per criterion row of its group and names are part of the grain, as in
+    the legacy definition; the weight is computed per group, so no lead-by-criterion
+    pairs are built.
     """
     keys = ["date", "cabinet_id", "campaign_id", "ad_group_id"]
     groups = costs.groupBy(*keys).agg(
@@ -339,8 +343,8 @@ def leads_without_criterion(parsed: DataFrame, costs: DataFrame, compat: bool =
     leads = parsed.where(F.col("ad_group_id").isNotNull() & F.col("criterion_id").isNull())
     joined = leads.join(groups, keys, "left")
     weight = F.coalesce(F.col("n_criteria"), F.lit(1)) if compat else None
-    agg = joined.groupBy(*keys).agg(
-        *_lead_measures(weight), F.max("looked_up_name").alias("looked_up_name")
+    agg = joined.groupBy(*keys, *(NAMES if compat else ())).agg(
+        *_lead_measures(weight, grouped_by_name=compat), F.max("looked_up_name").alias("looked_up_name")
     )
     return _filler(
         agg,

@@ -185,3 +185,20 @@ def test_reconciliation_catches_a_corrupted_mart(golden):
         "total_leads", F.when(F.col("row_type") == "cost_gap", F.lit(5)).otherwise(F.col("total_leads"))
     )
     assert not Q.reconcile_by_day(golden["campaign_mart"], broken).isEmpty()
+
+
+def test_names_are_part_of_the_grain_only_in_compat(spark):
+    # Made-up leads of one group under two campaign names, and a group with two criteria.
+    day = dt.date(2026, 7, 1)
+    leads = spark.createDataFrame(
+        [(day, "c", "C", 1, name, 5, None, i, 1, False, 0) for i, name in enumerate(("x", "x", "y"))],
+        "date date, cabinet_id string, cabinet_name string, campaign_id long, campaign_name string, ad_group_id long, "
+        "criterion_id long, buy_id long, is_target int, closed boolean, deal_sum int",
+    )
+    costs = spark.createDataFrame([(day, "c", 1, 5, "g")] * 2, "date date, cabinet_id string, campaign_id long, ad_group_id long, ad_group_name string")
+
+    def found(compat):
+        return sorted((r.campaign_name, r.total_leads, r.ad_group_name) for r in M.leads_without_criterion(leads, costs, compat).collect())
+
+    assert found(False) == [("y", 3, "g")]
+    assert found(True) == [("x", 4, "g"), ("y", 2, "g")]
