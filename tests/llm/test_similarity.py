@@ -133,3 +133,19 @@ def test_nearest_vectors_have_the_length_of_the_query(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 1.0, 1.0]), (4, [3.0, 0.0, 0.0]), (5, [9.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, neighbours.nearest(table, table, k=3).collect())) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0), (3, 1, 4, 3.0), (4, 1, 3, 3.0)]
+
+
+def test_nearest_vectors_of_many_shards_take_a_bounded_number_of_tasks(spark, monkeypatch):
+    """Neither the tasks nor the copies sent to them may grow with queries times vectors."""
+    for shards, queries in ((1, 1), (7, 2_565), (147, 60_000), (1_831, 750_000)):
+        groups, parts = neighbours.search_grid(shards, queries)
+        assert groups <= max(48, shards / 8 + 1) and parts <= max(48, queries / 65_536 + 1)
+
+    monkeypatch.setattr(neighbours, "SHARD_SIZE", 4)
+    monkeypatch.setattr(neighbours, "TASKS", 6)
+    table = spark.createDataFrame([(i, [float(i % 37), float(i % 11), 1.0 + i]) for i in range(400)], "vec_id long, embedding array<double>")
+    values = {r.vec_id: r.embedding for r in table.collect()}
+    found = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(table, table.where("vec_id % 10 = 0"), k=5).collect()}
+    for query in range(0, 400, 10):
+        scores = {i: sum(a * b for a, b in zip(values[query], v, strict=True)) for i, v in values.items() if i != query}
+        assert [found[query, rank] for rank in range(1, 6)] == sorted(scores, key=lambda i: (-scores[i], i))[:5]
