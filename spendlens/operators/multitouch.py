@@ -31,11 +31,12 @@ def with_lead_columns(touches: DataFrame, leads: DataFrame, key: str) -> DataFra
     """`touches` (with id) joined to their `leads` on `key`.
 
     A lead's touches are spread over SPREAD tasks, so one with very many does not
-    land in a single task.
+    land in a single task. Spark's size estimate leaves out the copies this takes:
+    it would broadcast far more than its threshold, hence the hint.
     """
     spread = leads.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     dealt = touches.withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
-    return dealt.join(spread, [key, "spread"], "inner").drop("spread")
+    return dealt.join(spread.hint("merge"), [key, "spread"], "inner").drop("spread")
 
 
 def eligible_touches(lead_store: DataFrame, touch_store: DataFrame) -> DataFrame:

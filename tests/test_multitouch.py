@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from builders import T0, lead, rows, touch
 from spendlens import schemas as S
@@ -79,3 +80,12 @@ def test_markov_removal_effects_match_a_linear_solve(spark):
         source, medium = channel.split(" / ")
         assert got[(source, medium)].removal_effect == pytest.approx(effect, abs=1e-6)
     assert sum(r.credited_target_leads for r in got.values()) == pytest.approx(2)
+
+
+def test_copies_of_leads_are_not_broadcast(spark):
+    """The copies are 16 times what Spark estimates, so a broadcast can take far more than its threshold."""
+    leads = spark.range(100).select(F.col("id").alias("lead"))
+    touches = spark.range(1_000).select("id", (F.col("id") % 100).alias("lead"))
+    joined = T.with_lead_columns(touches, leads, "lead")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1_000
