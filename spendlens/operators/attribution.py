@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens import rules
+from spendlens.functions.sizing import fits_broadcast
 from spendlens.functions.time import instant
 from spendlens.functions.text import (
     contains_any,
@@ -234,9 +235,32 @@ def keyword_tier(key: Column, wildcard: Column) -> Column:
 
 
 ANCHOR_LENGTH = 3
+# Testing a text for one more key costs far less than cutting it into pieces, up to about this many keys.
+FEW_KEYS = 2_000
+
+
+def _anchor() -> Column:
+    """A key's longest piece of up to ANCHOR_LENGTH characters without '_' or '%'."""
+    runs = [F.nullif(F.regexp_extract("pm_key", "[^_%]{" + str(n) + "}", 0), F.lit("")) for n in range(ANCHOR_LENGTH, 0, -1)]
+    return F.coalesce(*runs, F.lit(""))
 
 
 def _keyword_pairs(side: DataFrame, keys: DataFrame) -> DataFrame:
+    """(candidate, key) pairs that match.
+
+    Few keys are sent to all tasks and each is looked for in every text; the full
+    test follows only where the key, or the anchor of a pattern, is found.
+    """
+    if not fits_broadcast(keys, FEW_KEYS):
+        return _pairs_by_anchor(side, keys)
+    channel = F.lower(F.trim(F.coalesce(F.col("channel_name"), F.lit(""))))
+    needle = F.when(F.col("pm_wild"), _anchor()).otherwise(F.col("pm_key")).alias("needle")
+    held = F.col("search_text").contains(F.col("needle")) | channel.contains(F.col("needle"))
+    matches = held & keyword_tier(F.col("pm_key"), F.col("pm_wild")).isNotNull()
+    return side.join(F.broadcast(keys.select("*", needle)), matches, "inner").drop("needle")
+
+
+def _pairs_by_anchor(side: DataFrame, keys: DataFrame) -> DataFrame:
     """(candidate, key) pairs that match, found through an equi-join on a short anchor.
 
     Any text a key matches contains each of the key's literal runs (no '_' or
@@ -249,8 +273,7 @@ def _keyword_pairs(side: DataFrame, keys: DataFrame) -> DataFrame:
     """
     channel = F.lower(F.trim(F.coalesce(F.col("channel_name"), F.lit(""))))
     texts = side.select("buy_id", F.explode(F.array(F.col("search_text"), channel)).alias("t"))
-    runs = [F.nullif(F.regexp_extract("pm_key", "[^_%]{" + str(n) + "}", 0), F.lit("")) for n in range(ANCHOR_LENGTH, 0, -1)]
-    anchored = keys.withColumn("anchor", F.coalesce(*runs, F.lit("")))
+    anchored = keys.withColumn("anchor", _anchor())
     lengths = anchored.agg(F.collect_set(F.length("anchor"))).scalar()
     starts = F.sequence(F.lit(1), F.greatest(F.length("t"), F.lit(1)))
     pieces = F.transform(starts, lambda i: F.substring("t", i, F.col("n")))
