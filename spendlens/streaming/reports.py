@@ -41,14 +41,15 @@ def stream_report_ingest(
     spark = reports.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         batch.select(*REPORT_COLUMNS).write.mode("overwrite").partitionBy("report_day").parquet(
             f"{log_root}/batch={batch_id:012d}"
         )
-        touched = batch.select("cabinet_id", "report_day").distinct()
+        # The batch is read back from its part of the log: kept in memory, each of its files would be read whole by one task.
+        log = spark.read.parquet(log_root)
+        touched = staged(log.where(F.col("batch") == batch_id).select("cabinet_id", "report_day").distinct(), "touched-slices")
         # The days one micro-batch touches are few; listing them prunes the log's day partitions.
         days = [r.report_day for r in touched.select("report_day").distinct().collect()]
-        landed = spark.read.parquet(log_root).where(F.col("report_day").isin(days)).select(*REPORT_COLUMNS)
+        landed = log.where(F.col("report_day").isin(days)).select(*REPORT_COLUMNS)
         slice_reports = staged(D.loadable_reports(landed.join(touched, ["cabinet_id", "report_day"], "left_semi")), "landed-reports")
         status = D.report_slice_status(accounts, slice_reports, window).join(
             touched.withColumnRenamed("report_day", "day"), ["cabinet_id", "day"], "left_semi"
@@ -66,7 +67,6 @@ def stream_report_ingest(
         previous = store.read_or("incomplete_slices", pending.limit(0))
         kept = previous.join(touched.withColumnRenamed("report_day", "day"), ["cabinet_id", "day"], "left_anti")
         store.write(kept.unionByName(pending), "incomplete_slices")
-        batch.unpersist()
 
     writer = reports.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="5 minutes")

@@ -16,6 +16,7 @@ from spendlens.plans import crm as crm_job
 from spendlens.plans import marts as marts_job
 from spendlens.plans.storage import Parts, TableStore
 from spendlens.sources.tables import Tables
+from spendlens.streaming.reports import stream_report_ingest
 
 
 def _plan(df) -> str:
@@ -66,6 +67,25 @@ def test_ingestion_writes_complete_slices_then_fails(spark, sf0001, scratch):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, written.collect()), key=repr)
 
 
+def test_a_stream_of_reports_keeps_no_bodies_in_memory(spark, sf0001, scratch):
+    t, window = Tables(spark, sf0001), D.DateWindow(dt.date(2026, 7, 1), dt.date(2026, 7, 3))
+    reports = D.in_window(t.ad_reports, window)
+    reports.coalesce(1).write.parquet(os.path.join(scratch, "landing"))
+    store, held = TableStore(spark, os.path.join(scratch, "store")), []
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def clock(_):
+        held.extend(set(spark.sparkContext._jsc.getPersistentRDDs()) - before)
+        return DEFAULT_RUN.run_ts
+
+    stream = spark.readStream.schema(reports.schema).parquet(os.path.join(scratch, "landing"))
+    stream_report_ingest(stream, t.ad_accounts, store, window, os.path.join(scratch, "checkpoint"), clock).awaitTermination()
+    expected = D.window_facts(t.ad_accounts, t.ad_reports, window, "campaign")
+    written = store.read("campaign_facts").select(*expected.columns)
+    assert held == [] and written.count() > 0
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
 def test_uncommitted_version_is_invisible(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "store"))
     store.write(spark.createDataFrame([(1,)], "x int"), "t")
