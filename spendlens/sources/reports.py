@@ -94,13 +94,23 @@ def with_report_layout(reports: DataFrame) -> DataFrame:
     return df.withColumn("accepted", accepted).withColumn("state", state).drop("data_counts")
 
 
+def _holds(condition: Column) -> Column:
+    """`condition`, NULL as false, for filters on exploded lines.
+
+    From a plain comparison Catalyst infers that the report's header is not NULL and
+    tests that before any join, which splits the body of every report once more,
+    also of those that the join drops.
+    """
+    return F.coalesce(condition, F.lit(False))
+
+
 def report_lines(reports: DataFrame) -> DataFrame:
     """Every line after the header of every report, with its fields and field counts.
 
     Columns: the report columns (without body), header, line_no (1-based among
     kept lines), line, parts (tab-split), field_count, expected_count.
     """
-    laid = with_report_layout(reports).where(F.col("header_pos").isNotNull())
+    laid = with_report_layout(reports)
     exploded = laid.select(
         *[c for c in REPORT_COLUMNS if c != "body"],
         "header",
@@ -108,7 +118,7 @@ def report_lines(reports: DataFrame) -> DataFrame:
         # The outer form keeps Catalyst from inferring a non-empty filter that would
         # re-evaluate the whole line split before the explode.
         F.posexplode_outer("lines").alias("pos", "line"),
-    ).where(F.col("pos") > F.col("header_pos"))
+    ).where(_holds(F.col("pos") > F.col("header_pos")))
     parts = F.split("line", "\t", -1)
     return exploded.select(
         *[c for c in REPORT_COLUMNS if c != "body"],
@@ -123,7 +133,7 @@ def report_lines(reports: DataFrame) -> DataFrame:
 
 def accepted_lines(reports: DataFrame) -> DataFrame:
     """Accepted data lines with `fields`, a map from header name to field text."""
-    lines = report_lines(reports).where(F.col("field_count") == F.col("expected_count"))
+    lines = report_lines(reports).where(_holds(F.col("field_count") == F.col("expected_count")))
     return lines.withColumn("fields", F.map_from_arrays("header", "parts"))
 
 

@@ -118,3 +118,13 @@ def test_landed_files_read_like_the_table(spark, scratch):
     assert (row.kind, row.cabinet_id, row.report_day) == ("campaign", "cab-9", DAY)
     (fact,) = D.campaign_daily_facts(reps).collect()
     assert fact.campaign_id == 7 and fact.cost == Decimal("3.000000")
+
+
+def test_only_the_reports_a_join_keeps_are_split(spark):
+    # Made-up reports, of which the join keeps one.
+    reports = _reports(spark, *(_report(path, HEADER + "\n2026-07-01\tA\t101\tTEXT\t3\t100\t5") for path in "ab"))
+    kept = reports.join(reports.where("file_path = 'a'").select("file_path"), "file_path", "left_semi")
+    days = R.accepted_lines(kept).select(R.line_date().alias("date")).where("date is not null")
+    below_join = days._jdf.queryExecution().optimizedPlan().toString().split("Join LeftSemi")[1]
+    assert "body" in below_join and "transform(" not in below_join
+    assert [r.date for r in days.collect()] == [DAY]
