@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spendlens import rules
 from spendlens.functions.text import first_non_empty, to_bigint, token_digits
 from spendlens.functions.time import ntz
+from spendlens.session import staged
 
 MONEY = rules.MONEY
 
@@ -424,10 +425,14 @@ def exact_criterion_rows(costs: DataFrame, lead_counts: DataFrame) -> DataFrame:
 def build_criterion_mart(
     campaign_mart: DataFrame, criterion_facts: DataFrame, matched: DataFrame, compat: bool = False
 ) -> DataFrame:
-    """Daily criterion mart: exact rows plus the three filler branches (never filtered out)."""
+    """Daily criterion mart: exact rows plus the three filler branches (never filtered out).
+
+    Costs and leads are written once, since the branches read different columns of
+    them and would each compute them again.
+    """
     totals = campaign_totals(campaign_mart)
-    costs = criterion_costs(criterion_facts, totals)
-    parsed = parsed_criterion_leads(matched)
+    costs = staged(criterion_costs(criterion_facts, totals), "criterion-costs")
+    parsed = staged(parsed_criterion_leads(matched), "criterion-leads")
     return (
         exact_criterion_rows(costs, criterion_lead_counts(parsed))
         .unionByName(leads_without_criterion(parsed, costs, compat=compat))

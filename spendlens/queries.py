@@ -51,7 +51,7 @@ class NightlyRun:
         self.t, self.p, self.stage = t, p, stage
 
     def _staged(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint() if self.stage else df
+        return staged(df, "run-table") if self.stage else df
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -108,15 +108,9 @@ class NightlyRun:
 
     @cached_property
     def _criterion_marts(self) -> dict:
-        def build(compat: bool) -> DataFrame:
-            return (
-                M.exact_criterion_rows(self.criterion_costs, M.criterion_lead_counts(self.parsed_leads))
-                .unionByName(M.leads_without_criterion(self.parsed_leads, self.criterion_costs, compat=compat))
-                .unionByName(M.leads_without_group(self.parsed_leads))
-                .unionByName(self.cost_gaps)
-            )
-
-        return _Lazy(build)
+        return _Lazy(
+            lambda compat: M.build_criterion_mart(self.campaign_mart(), self.facts("criterion"), self.matched, compat)
+        )
 
     @cached_property
     def view(self) -> DataFrame:

@@ -202,3 +202,8 @@ def test_names_are_part_of_the_grain_only_in_compat(spark):
 
     assert found(False) == [("y", 3, "g")]
     assert found(True) == [("x", 4, "g"), ("y", 2, "g")]
+
+
+def test_criterion_mart_parses_the_tags_of_leads_once(golden):
+    plan = golden["criterion_mart"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "ret:([0-9]+)" not in plan  # its branches read the parsed leads
